@@ -18,3 +18,14 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     cols = df.columns
     return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in cols])))).toDF(*cols)
+
+
+def attach_scalars(df: DataFrame, one_row: DataFrame) -> DataFrame:
+    """Add the columns of a one-row aggregate (a total, a maximum) to every row.
+
+    The aggregate is broadcast and joined on a constant key, so the plan is a
+    hash join against one row, never a pairing of data rows.
+    """
+    key = "__scalar_key"
+    return (df.withColumn(key, F.lit(1))
+            .join(F.broadcast(one_row.withColumn(key, F.lit(1))), key).drop(key))

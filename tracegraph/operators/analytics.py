@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tracegraph.functions.staging import attach_scalars
 from tracegraph.functions.timeparse import utc_day, utc_hour
 
 
@@ -116,13 +117,10 @@ def command_inventory(dimension: DataFrame) -> DataFrame:
 
 def duplicate_vertex_conflicts(vertices: DataFrame) -> DataFrame:
     """Vertex keys declared with two or more distinct (section, type, attribute set)."""
-    variant = F.xxhash64(F.col("section"), F.col("w3c_type"),
-                         F.array_sort(F.map_entries(F.col("attributes"))))
     per_variant = vertices.groupBy(
         "machine_id", "id", "section", "w3c_type",
         F.array_sort(F.map_entries(F.col("attributes"))).alias("_attrs")).agg(
         F.count(F.lit(1)).alias("_n"))
-    del variant
     out = per_variant.groupBy("machine_id", "id").agg(
         F.count(F.lit(1)).alias("n_variants"), F.sum("_n").alias("n_records"))
     return out.filter(F.col("n_variants") >= 2)
@@ -345,23 +343,6 @@ def flow_pattern_heavy_hitters(patterns: DataFrame, min_share: float = 0.01) ->
     totals = patterns.groupBy("src_type", "w3c_type", "dst_type").agg(
         F.sum("n_edges").alias("est_edges"))
     grand = patterns.agg(F.sum("n_edges").alias("_total"))
-    return (totals.crossJoin(F.broadcast(grand))
+    return (attach_scalars(totals, grand)
             .filter(F.col("est_edges") >= F.col("_total") * F.lit(min_share))
             .select("src_type", "w3c_type", "dst_type", F.col("est_edges").cast("bigint")))
-
-
-def sample_rows(df: DataFrame, fraction: float = 0.01, seed: int = 17) -> DataFrame:
-    """Keep each row independently with probability ``fraction`` (Bernoulli, seeded).
-
-    The draw is a hash of the row's content and its occurrence number among
-    equal rows, so the sample is the same whatever the partitioning.
-    """
-    cols = [c for c in df.columns]
-    hashable = [F.to_json(F.col(c)) if dict(df.dtypes)[c].startswith("map") else F.col(c)
-                for c in cols]
-    row_hash = F.xxhash64(*hashable)
-    w = Window.partitionBy(row_hash).orderBy(*[h for h in hashable])
-    occurrence = F.row_number().over(w)
-    draw = F.xxhash64(row_hash, occurrence, F.lit(seed))
-    u = (F.pmod(draw, F.lit(1 << 40)).cast("double")) / float(1 << 40)
-    return df.withColumn("_u", u).filter(F.col("_u") < fraction).drop("_u")

@@ -96,12 +96,13 @@ class ProvenanceJob:
                                carry=["machine_id", "topic", "received_at"])
 
     def persist_records(self) -> DataFrame:
-        """Materialise ``records`` once for the several outputs of a run."""
-        recs = self.records
+        """Keep the decoded packets and their records for the several outputs of a run,
+        so each routed packet is inflated and walked once."""
         if not self._persisted:
-            recs.persist(StorageLevel.MEMORY_AND_DISK)
-            self._persisted.append(recs)
-        return recs
+            self.routed_decoded.persist(StorageLevel.MEMORY_AND_DISK)
+            self.records.persist(StorageLevel.MEMORY_AND_DISK)
+            self._persisted.extend([self.records, self.routed_decoded])
+        return self.records
 
     def release(self) -> None:
         for df in self._persisted:
