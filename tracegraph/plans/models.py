@@ -24,7 +24,10 @@ from tracegraph.plans.queries import (
 from tracegraph.sources.tables import read_incidents, table_path
 
 FEATURE_BUCKETS = 32
-ONE_HOUR = F.expr("INTERVAL 1 HOUR")
+
+
+def one_hour():
+    return F.expr("INTERVAL 1 HOUR")
 
 
 def hashed_counts(entries_col, buckets: int = FEATURE_BUCKETS):
@@ -47,7 +50,7 @@ def _incident_hours(incidents: DataFrame, data_end: DataFrame) -> DataFrame:
     valid = inc.filter(F.col("closed_at").isNull() | (F.col("closed_at") > F.col("opened_at")))
     valid = valid.filter(utc_hour(end) >= utc_hour(F.col("opened_at")))
     return valid.select("machine_id", "label", F.explode(
-        F.sequence(utc_hour(F.col("opened_at")), utc_hour(end), ONE_HOUR)).alias("hour"))
+        F.sequence(utc_hour(F.col("opened_at")), utc_hour(end), one_hour())).alias("hour"))
 
 
 def machine_hour_features(spark, data_dir, since=DEFAULT_SINCE):

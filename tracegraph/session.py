@@ -21,6 +21,7 @@ DEFAULT_CONF = {
     # memory one Python worker needs.
     "spark.sql.execution.arrow.maxRecordsPerBatch": "256",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 
