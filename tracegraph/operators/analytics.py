@@ -315,13 +315,30 @@ def incident_flow_summary(incidents: DataFrame, edges: DataFrame) -> DataFrame:
 
 # Approximate reports ---------------------------------------------------------------------
 
-def approx_distinct_vertices(edges: DataFrame, vertices: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct keys per (machine, UTC day of receipt)."""
+def approx_distinct_vertices(edges: DataFrame, vertices: DataFrame, rsd: float = 0.01,
+                             exact_below: int = 1000) -> DataFrame:
+    """Distinct keys per (machine, UTC day of receipt): a HyperLogLog++ estimate,
+    replaced by the exact count for groups estimated under ``exact_below``.
+
+    Small groups are where a sketch's relative error is largest; their exact
+    count reads only their own keys, so it stays cheap however large the
+    other groups are.
+    """
     keys = (vertices.select("machine_id", "received_at", F.col("id").alias("k"))
             .unionByName(edges.select("machine_id", "received_at", F.col("src").alias("k")))
-            .unionByName(edges.select("machine_id", "received_at", F.col("dst").alias("k"))))
-    return keys.groupBy("machine_id", utc_day(F.col("received_at")).alias("day")).agg(
+            .unionByName(edges.select("machine_id", "received_at", F.col("dst").alias("k")))
+            .select("machine_id", utc_day(F.col("received_at")).alias("day"), "k"))
+    est = keys.groupBy("machine_id", "day").agg(
         F.approx_count_distinct("k", rsd).alias("est_distinct"))
+    small = est.filter(F.col("est_distinct") < exact_below).select(
+        F.col("machine_id").alias("_m"), F.col("day").alias("_d"))
+    in_small = (keys["machine_id"] == small["_m"]) & keys["day"].eqNullSafe(small["_d"])
+    exact = (keys.join(small, in_small, "left_semi").distinct()
+             .groupBy("machine_id", "day").agg(F.count(F.lit(1)).alias("_exact")))
+    joined = est.join(exact, (est["machine_id"] == exact["machine_id"])
+                      & est["day"].eqNullSafe(exact["day"]), "left")
+    return joined.select(est["machine_id"], est["day"],
+                         F.coalesce(exact["_exact"], est["est_distinct"]).alias("est_distinct"))
 
 
 def approx_inflated_size_quantiles(sizes: DataFrame, accuracy: int = 10000) -> DataFrame:
