@@ -334,7 +334,7 @@ def test_envelope_and_hourly(spark, case):
     assert got == {k: v for k, v in hourly.items()}
 
 
-def test_reference_sql(spark, case):
+def test_expected_result_sql(spark, case):
     folder, _ = case
     con = duckdb.connect()
     con.execute(f"CREATE VIEW messages AS SELECT * FROM read_parquet('{folder}/messages.parquet')")

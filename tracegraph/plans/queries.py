@@ -29,7 +29,7 @@ from tracegraph.sources.topics import (
     ANNOUNCEMENT_PREFIX, PROVENANCE_PREFIX, scan_announcements as scan_announcements_op,
     scan_provenance as scan_provenance_op)
 
-# Reference SQL (DuckDB dialect) for the queries whose result can be stated
+# Expected-result SQL (DuckDB dialect) for the queries whose result can be stated
 # without decoding packets; tests compare the Spark results with it.
 SCAN_ANNOUNCEMENTS_SQL = """
 SELECT topic, value, received_at, qos, retained, dup FROM messages
