@@ -176,14 +176,30 @@ def vertex_degrees(edges: DataFrame, vertices: DataFrame) -> DataFrame:
                          F.coalesce("out_degree", F.lit(0).cast("bigint")).alias("out_degree"))
 
 
+def top_k_per_group(df: DataFrame, group: str, order: list, k: int, salt_buckets: int = 64,
+                    salt_col: str = "id") -> DataFrame:
+    """Rows ranked 1..k within ``group`` by ``order``, with column ``rank``.
+
+    Ranking runs twice: first within (group, hash(salt_col) mod buckets), which
+    keeps at most k rows per bucket, then within the group over those
+    candidates. A group holding a large share of all rows is thus sorted in
+    many small pieces, and the final sort sees at most k * buckets rows.
+    """
+    salt = F.pmod(F.xxhash64(F.col(salt_col)), F.lit(salt_buckets))
+    local = Window.partitionBy(group, "_salt").orderBy(*order)
+    candidates = (df.withColumn("_salt", salt).withColumn("_local", F.row_number().over(local))
+                  .filter(F.col("_local") <= k).drop("_local", "_salt"))
+    final = Window.partitionBy(group).orderBy(*order)
+    return candidates.withColumn("rank", F.row_number().over(final)).filter(F.col("rank") <= k)
+
+
 def top_talker_tasks(degrees: DataFrame, dimension: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` tasks per machine with most distinct edges (ties by id)."""
     tasks = dimension.filter(F.col("w3c_type") == "task").select("machine_id", "id")
     scored = degrees.join(tasks, ["machine_id", "id"], "left_semi").select(
         "machine_id", "id", (F.col("in_degree") + F.col("out_degree")).alias("n_edges"))
-    w = Window.partitionBy("machine_id").orderBy(F.col("n_edges").desc(), F.col("id").asc())
-    ranked = scored.withColumn("rank", F.row_number().over(w))
-    return ranked.filter(F.col("rank") <= k).select("machine_id", "rank", "id", "n_edges")
+    ranked = top_k_per_group(scored, "machine_id", [F.col("n_edges").desc(), F.col("id").asc()], k)
+    return ranked.select("machine_id", "rank", "id", "n_edges")
 
 
 def file_flows_between_tasks(edges: DataFrame) -> DataFrame:
@@ -298,17 +314,36 @@ def late_announcements(provenance: DataFrame, parsed: DataFrame, since_col) -> D
 
 # Incidents ---------------------------------------------------------------------------
 
+def incident_hours(incidents: DataFrame, data_end) -> DataFrame:
+    """Each incident once per UTC hour its [opened_at, closed_at) window touches.
+
+    ``data_end`` is a column holding the last time of the data, where open
+    incidents (null closed_at) stop. Windows last hours, so an incident
+    becomes a handful of rows.
+    """
+    end = F.coalesce(F.col("closed_at") - F.expr("INTERVAL 1 MICROSECOND"), data_end)
+    valid = incidents.filter((F.col("closed_at").isNull() | (F.col("closed_at") > F.col("opened_at")))
+                             & (end >= F.col("opened_at")))
+    return valid.withColumn("hour", F.explode(F.sequence(
+        utc_hour(F.col("opened_at")), utc_hour(end), F.expr("INTERVAL 1 HOUR"))))
+
+
 def incident_flow_summary(incidents: DataFrame, edges: DataFrame) -> DataFrame:
     """Edges of each incident's machine inside [opened_at, closed_at), per relation type.
 
-    The range join is an equi-join on machine_id plus a time condition, so
-    each machine's edges meet only that machine's few incidents.
+    A range join made an equi-join: incidents are expanded to the hours they
+    cover and joined on (machine_id, hour), then the exact time condition is
+    applied. A machine with a large share of all edges is spread over its
+    hours instead of meeting every incident in one task.
     """
     inc = incidents.select("incident_id", "machine_id", "opened_at", "closed_at", "label").distinct()
-    e = edges.filter(F.col("received_at").isNotNull()).select("machine_id", "received_at", "w3c_type")
-    cond = ((e["machine_id"] == inc["machine_id"]) & (e["received_at"] >= inc["opened_at"])
-            & (inc["closed_at"].isNull() | (e["received_at"] < inc["closed_at"])))
-    joined = e.join(inc, cond)
+    e = edges.filter(F.col("received_at").isNotNull()).select(
+        "machine_id", "received_at", "w3c_type", utc_hour(F.col("received_at")).alias("hour"))
+    data_end = e.agg(F.max("received_at").alias("_end"))
+    buckets = incident_hours(attach_scalars(inc, data_end), F.col("_end")).drop("_end")
+    joined = e.join(buckets, ["machine_id", "hour"]).filter(
+        (F.col("received_at") >= F.col("opened_at"))
+        & (F.col("closed_at").isNull() | (F.col("received_at") < F.col("closed_at"))))
     return joined.groupBy("incident_id", "label", "w3c_type").agg(
         F.count(F.lit(1)).alias("n_edges")).select("incident_id", "label", "w3c_type", "n_edges")
 

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tracegraph.functions.staging import attach_scalars
+from tracegraph.operators.analytics import incident_hours
 from tracegraph.functions.timeparse import utc_hour
 from tracegraph.plans.jobs import DEFAULT_SINCE
 from tracegraph.plans.queries import (
@@ -26,10 +27,6 @@ from tracegraph.sources.tables import read_incidents, table_path
 FEATURE_BUCKETS = 32
 
 
-def one_hour():
-    return F.expr("INTERVAL 1 HOUR")
-
-
 def hashed_counts(entries_col, buckets: int = FEATURE_BUCKETS):
     """Fold an array of (key, count) into ``buckets`` sums by hash of the key."""
     return F.transform(F.sequence(F.lit(0), F.lit(buckets - 1)), lambda i: F.aggregate(
@@ -37,22 +34,6 @@ def hashed_counts(entries_col, buckets: int = FEATURE_BUCKETS):
         F.lit(0).cast("double"), lambda acc, e: acc + e["value"].cast("double")))
 
 
-def _incident_hours(incidents: DataFrame, data_end: DataFrame) -> DataFrame:
-    """(machine_id, hour, label) for every hour an incident window overlaps.
-
-    ``data_end`` is a one-row frame with the last hour of data (``_end``),
-    where open incidents stop.
-    """
-    inc = incidents.select("incident_id", "machine_id", "opened_at", "closed_at",
-                           F.lower(F.trim("label")).alias("label")).distinct()
-    inc = attach_scalars(inc, data_end)
-    end = F.coalesce(F.col("closed_at") - F.expr("INTERVAL 1 MICROSECOND"), F.col("_end"))
-    valid = inc.filter(F.col("closed_at").isNull() | (F.col("closed_at") > F.col("opened_at")))
-    valid = valid.filter(utc_hour(end) >= utc_hour(F.col("opened_at")))
-    return valid.select("machine_id", "label", F.explode(
-        F.sequence(utc_hour(F.col("opened_at")), utc_hour(end), one_hour())).alias("hour"))
-
-
 def machine_hour_features(spark, data_dir, since=DEFAULT_SINCE):
     """Per (machine, UTC hour): edge count, counts per relation type, incident label."""
     edges = fresh_machine_edges(spark, data_dir, since).filter(F.col("received_at").isNotNull())
@@ -61,9 +42,11 @@ def machine_hour_features(spark, data_dir, since=DEFAULT_SINCE):
     features = per_type.groupBy("machine_id", "hour").agg(
         F.sum("n").alias("n_edges"),
         F.map_from_entries(F.collect_list(F.struct("w3c_type", "n"))).alias("type_counts"))
-    incidents = read_incidents(spark, table_path(data_dir, "incidents"))
+    incidents = read_incidents(spark, table_path(data_dir, "incidents")).select(
+        "incident_id", "machine_id", "opened_at", "closed_at",
+        F.lower(F.trim("label")).alias("label")).distinct()
     data_end = features.agg(F.max("hour").alias("_end"))
-    hours = _incident_hours(incidents, data_end)
+    hours = incident_hours(attach_scalars(incidents, data_end), F.col("_end"))
     labels = hours.groupBy("machine_id", "hour").agg(
         F.max(F.when(F.col("label") == "intrusion", 2).when(F.col("label") == "benign", 1))
         .alias("_rank"))
@@ -81,9 +64,8 @@ def _history_features(features: DataFrame) -> DataFrame:
     by_machine = Window.partitionBy("machine_id").orderBy("hour").rowsBetween(
         Window.unboundedPreceding, -1)
     prior_n = F.sum("n_edges").over(by_machine)
-    prior_c = F.aggregate(F.collect_list("_c").over(by_machine),
-                          F.array_repeat(F.lit(0.0), FEATURE_BUCKETS),
-                          lambda acc, c: F.zip_with(acc, c, lambda a, b: a + b))
+    prior_c = F.array(*[F.coalesce(F.sum(F.col("_c")[i]).over(by_machine), F.lit(0.0))
+                        for i in range(FEATURE_BUCKETS)])
     df = df.withColumn("_prior_n", F.coalesce(prior_n, F.lit(0)))
     df = df.withColumn("_prior_c", prior_c)
     prior_share = F.transform("_prior_c", lambda x: F.when(F.col("_prior_n") > 0,
@@ -145,7 +127,8 @@ def flow_pattern_anomaly(spark, data_dir, since=DEFAULT_SINCE):
                                  F.coalesce(F.sum("n_edges").over(by_machine), F.lit(0)))
     joined = per.join(totals, ["machine_id", "hour"])
     p = F.col("n") / F.col("n_edges")
-    q = F.col("prior_n") / F.col("n_prior_edges")
+    q = F.when(F.col("n_prior_edges") > 0,
+               F.col("prior_n") / F.col("n_prior_edges")).otherwise(F.lit(0.0))
     agg = joined.groupBy("machine_id", "hour", "n_edges", "n_prior_edges").agg(
         F.sum(F.abs(p - q)).alias("_present"), F.sum(q).alias("_q_present"))
     score = F.when(F.col("n_prior_edges") > 0,
