@@ -147,7 +147,9 @@ def test_fail_mode_writes_nothing(spark, scratch):
     job = ProvenanceJob(spark, folder, mode="fail")
     with pytest.raises(InvalidRecordError):
         job.write_outputs(f"{scratch}/out")
-    assert not os.path.exists(f"{scratch}/out/edges")
+    written = [f for _, _, files in os.walk(f"{scratch}/out") for f in files
+               if f.endswith(".parquet")]
+    assert written == []
 
 
 def test_registry_merge_is_idempotent(spark, scratch):

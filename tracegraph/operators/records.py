@@ -29,42 +29,73 @@ class InvalidRecordError(RuntimeError):
 
 
 def members(decoded: DataFrame, sections: list[str] = GRAPH_SECTIONS,
-            carry: list[str] | None = None) -> DataFrame:
+            carry: list[str] | None = None, packet_errors: bool = False) -> DataFrame:
     """One row per member of an object-valued graph section.
 
     Columns: ``carry`` (default: every column except doc, error and value),
     then section, record_key, record_text (the member's JSON text, null for
     JSON null) and rec (its ordered entries, null when it is not an object).
     Each level is parsed once, in its own projection.
+
+    With ``packet_errors``, every undecodable packet also gives one row, with
+    null section, key and text, plus ``error`` and ``wire`` (its wire text);
+    ``error`` and ``wire`` are null on member rows. One pass over the packets
+    then yields both records and packet failures.
     """
     carry = carry if carry is not None else [
         c for c in decoded.columns if c not in ("doc", "error", "value")]
-    docs = decoded.filter(F.col("error").isNull() & F.col("doc").isNotNull()).select(*carry, "doc")
+    if packet_errors:
+        extra = ["error", "wire"]
+        docs = decoded.select(*carry, "doc", "error",
+                              F.when(F.col("error").isNotNull(), F.col("value")).alias("wire"))
+        failed = F.col("error").isNotNull()
+    else:
+        extra = []
+        docs = decoded.filter(F.col("error").isNull() & F.col("doc").isNotNull()).select(*carry, "doc")
     docs = with_entries(docs, "doc", "_top")
-    by_section = docs.select(
-        *carry, F.explode(F.filter(F.col("_top"), lambda e: e["key"].isin(sections))).alias("_s"))
-    by_section = by_section.select(*carry, F.col("_s.key").alias("section"),
+    picked = F.filter(F.col("_top"), lambda e: e["key"].isin(sections))
+    if packet_errors:
+        picked = F.when(failed, _placeholder()).otherwise(picked)
+    by_section = docs.select(*carry, *extra, F.explode(picked).alias("_s"))
+    by_section = by_section.select(*carry, *extra, F.col("_s.key").alias("section"),
                                    F.col("_s.value").alias("_section_text"))
     by_section = with_entries(by_section, "_section_text", "_members")
-    by_member = by_section.select(*carry, "section", F.explode("_members").alias("_m"))
-    flat = by_member.select(*carry, "section", F.col("_m.key").alias("record_key"),
+    listed = F.col("_members")
+    if packet_errors:
+        listed = F.when(failed, _placeholder()).otherwise(listed)
+    by_member = by_section.select(*carry, *extra, "section", F.explode(listed).alias("_m"))
+    flat = by_member.select(*carry, *extra, "section", F.col("_m.key").alias("record_key"),
                             F.col("_m.value").alias("record_text"))
     return materialize(with_entries(flat, "record_text", "rec"))
 
 
+def _placeholder() -> Column:
+    """One empty (key, value) entry: keeps an undecodable packet as a single
+    row through the explodes of ``members``."""
+    return F.array(F.struct(F.lit(None).cast("string").alias("key"),
+                            F.lit(None).cast("string").alias("value")))
+
+
 def _empty(c: Column) -> Column:
     return c.isNull() | (c == "")
 
 
-def records(decoded: DataFrame, carry: list[str] | None = None) -> DataFrame:
+def records(decoded: DataFrame, carry: list[str] | None = None,
+            packet_errors: bool = False) -> DataFrame:
     """Object-valued vertex and edge records with their fields and ``reason``.
 
     Columns: carried columns, kind ('vertex' or 'edge'), section, record_key,
     raw (the record's JSON text), w3c_type, src, dst, attributes, reason
     (the first validation failure, null for a valid record).
+
+    With ``packet_errors``, each undecodable packet adds one row of kind
+    'packet' whose reason is its decoding error and whose raw is its wire text.
     """
-    m = members(decoded, GRAPH_SECTIONS, carry).filter(F.col("rec").isNotNull())
-    carried = [c for c in m.columns if c not in ("section", "record_key", "record_text", "rec")]
+    m = members(decoded, GRAPH_SECTIONS, carry, packet_errors)
+    failed = F.col("error").isNotNull() if packet_errors else F.lit(False)
+    m = m.filter(F.col("rec").isNotNull() | failed)
+    carried = [c for c in m.columns
+               if c not in ("section", "record_key", "record_text", "rec", "error", "wire")]
     rec = F.col("rec")
     section = F.col("section")
     is_edge = section.isin(EDGE_SECTIONS)
@@ -77,10 +108,14 @@ def records(decoded: DataFrame, carry: list[str] | None = None) -> DataFrame:
         TYPE_KEY, GENERATED_SOURCE_KEY, GENERATED_DESTINATION_KEY)]))
         .when(is_edge, F.array(*[F.lit(k) for k in [TYPE_KEY] + SOURCE_KEYS + DESTINATION_KEYS]))
         .otherwise(F.array(F.lit(TYPE_KEY))))
+    kind = F.when(is_edge, F.lit("edge")).otherwise(F.lit("vertex"))
+    raw = F.col("record_text")
+    if packet_errors:
+        kind = F.when(failed, F.lit("packet")).otherwise(kind)
+        raw = F.when(failed, F.col("wire")).otherwise(raw)
     staged = m.select(
-        *carried,
-        F.when(is_edge, F.lit("edge")).otherwise(F.lit("vertex")).alias("kind"),
-        "section", "record_key", F.col("record_text").alias("raw"),
+        *carried, *(["error"] if packet_errors else []), kind.alias("kind"),
+        "section", "record_key", raw.alias("raw"),
         value_of(rec, TYPE_KEY).alias("w3c_type"),
         src.alias("_src"), dst.alias("_dst"),
         attribute_map(rec, structural).alias("attributes"))
@@ -95,25 +130,32 @@ def records(decoded: DataFrame, carry: list[str] | None = None) -> DataFrame:
               .when(_empty(w3c_type), F.lit("missing_type"))
               .when(F.size(F.col("attributes")) == 0, F.lit("no_attributes"))
               .when(not_string, F.lit("not_string")))
+    if packet_errors:
+        reason = F.when(failed, F.col("error")).otherwise(reason)
     return materialize(staged.select(*carried, "kind", "section", "record_key", "raw", "w3c_type",
                                      src_value.alias("src"), dst_value.alias("dst"), "attributes",
                                      reason.alias("reason")))
 
 
+# Start of the error message of a job stopped by an invalid record.
+INVALID_MARKER = "invalid record: "
+
+
 def enforce(recs: DataFrame, mode: str = "fail") -> DataFrame:
     """Apply a validation mode to ``records`` output.
 
     'quarantine' returns the rows unchanged; 'fail' makes any task that meets
-    an invalid record stop the job with an error naming it.
+    an invalid vertex or edge record stop the job with an error naming it.
+    Undecodable packets (kind 'packet') never stop it.
     """
     if mode == "quarantine":
         return recs
     if mode != "fail":
         raise ValueError(f"unknown validation mode {mode!r}")
-    message = F.concat(F.lit("invalid record: "), F.col("reason"), F.lit(" in section "),
+    message = F.concat(F.lit(INVALID_MARKER), F.col("reason"), F.lit(" in section "),
                        F.col("section"), F.lit(" key "), F.coalesce(F.col("record_key"), F.lit("")))
-    checked = F.when(F.col("reason").isNotNull(), F.raise_error(message)).otherwise(
-        F.col("reason"))
+    bad = F.col("reason").isNotNull() & (F.col("kind") != "packet")
+    checked = F.when(bad, F.raise_error(message)).otherwise(F.col("reason"))
     return recs.withColumn("reason", checked.cast("string"))
 
 

@@ -9,7 +9,6 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 from functools import cached_property
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -95,20 +94,6 @@ class ProvenanceJob:
         return rec_ops.records(self.routed_decoded,
                                carry=["machine_id", "topic", "received_at"])
 
-    def persist_records(self) -> DataFrame:
-        """Keep the decoded packets and their records for the several outputs of a run,
-        so each routed packet is inflated and walked once."""
-        if not self._persisted:
-            self.routed_decoded.persist(StorageLevel.MEMORY_AND_DISK)
-            self.records.persist(StorageLevel.MEMORY_AND_DISK)
-            self._persisted.extend([self.records, self.routed_decoded])
-        return self.records
-
-    def release(self) -> None:
-        for df in self._persisted:
-            df.unpersist()
-        self._persisted.clear()
-
     @cached_property
     def vertices(self) -> DataFrame:
         return rec_ops.vertices(self.records, with_time=True)
@@ -119,31 +104,56 @@ class ProvenanceJob:
 
     @cached_property
     def rejects(self) -> DataFrame:
-        packet_bad = rec_ops.packet_rejects(self.routed_decoded)
-        return rec_ops.rejects(self.records).unionByName(packet_bad)
+        """Invalid records and undecodable packets, in the rejects layout."""
+        recs = rec_ops.records(self.routed_decoded, carry=["machine_id", "topic", "received_at"],
+                               packet_errors=True)
+        return recs.filter(F.col("reason").isNotNull()).select(*schemas.REJECT_COLUMNS)
+
+    @cached_property
+    def outcomes(self) -> DataFrame:
+        """Every record and every undecodable packet of the routed provenance,
+        each named by the table it belongs to (``output``: vertices, edges or
+        rejects). One pass over the packets yields all three tables."""
+        recs = rec_ops.records(self.routed_decoded, carry=["machine_id", "topic", "received_at"],
+                               packet_errors=True)
+        recs = rec_ops.enforce(recs, self.mode)
+        valid = F.col("reason").isNull()
+        output = (F.when(~valid, F.lit("rejects")).when(F.col("kind") == "vertex", F.lit("vertices"))
+                  .otherwise(F.lit("edges")))
+        return recs.select(*[c for c in schemas.OUTCOMES.fieldNames() if c not in ("raw", "output")],
+                           F.when(~valid, F.col("raw")).alias("raw"), output.alias("output"))
 
     # Writing -------------------------------------------------------------
-    def write_outputs(self, out_dir: str | None = None) -> dict[str, str]:
-        """Append this run's vertices, edges and rejects to tables under ``out_dir``.
+    def write_outputs(self, out_dir: str | None = None) -> str:
+        """Append this run's vertices, edges and rejects to the folder ``out_dir``.
 
-        In 'fail' mode nothing is written when any record is invalid. Each
-        routed packet is decoded once for all three outputs.
+        The three tables are the ``output=vertices|edges|rejects`` partitions
+        of one write, so each routed packet is decoded once and nothing is
+        cached. In 'fail' mode the first invalid record stops the job and no
+        file of the run is committed.
         """
         out_dir = out_dir or scratch_path(self.spark, "provenance")
-        paths = {name: f"{out_dir}/{name}" for name in ("vertices", "edges", "rejects")}
-        recs = self.persist_records()
         try:
-            if self.mode == "fail":
-                bad = rec_ops.first_invalid(recs)
-                if bad is not None:
-                    raise rec_ops.InvalidRecordError(
-                        f"invalid record {bad['record_key']!r} in {bad['section']}: {bad['reason']}")
-            write_append(self.vertices.select(*schemas.VERTEX_COLUMNS), paths["vertices"])
-            write_append(self.edges.select(*schemas.EDGE_COLUMNS), paths["edges"])
-            write_append(self.rejects.select(*schemas.REJECT_COLUMNS), paths["rejects"])
-        finally:
-            self.release()
-        return paths
+            write_append(self.outcomes, out_dir, partition_by=["output"])
+        except Exception as error:
+            text = str(error)
+            if self.mode == "fail" and rec_ops.INVALID_MARKER in text:
+                start = text.index(rec_ops.INVALID_MARKER)
+                raise rec_ops.InvalidRecordError(text[start:].splitlines()[0]) from error
+            raise
+        return out_dir
+
+
+def read_outputs(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
+    """One table (vertices, edges or rejects) of a folder written by ``write_outputs``."""
+    rows = spark.read.schema(schemas.OUTCOMES).parquet(out_dir).filter(F.col("output") == name)
+    if name == "vertices":
+        return rows.select("machine_id", "received_at", F.col("record_key").alias("id"),
+                           "section", "w3c_type", "attributes")
+    if name == "edges":
+        return rows.select("machine_id", "received_at", F.col("record_key").alias("edge_id"),
+                           "section", "src", "dst", "w3c_type", "attributes")
+    return rows.select(*schemas.REJECT_COLUMNS)
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:

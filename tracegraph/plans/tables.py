@@ -2,7 +2,8 @@
 
 ``provenance_tables`` runs the provenance job (discovery, routing, one decode
 per packet, validation in quarantine mode) and writes vertices, edges and
-rejects as Parquet tables under the session's work folder. Reports then read
+rejects as the partitions of one Parquet folder under the session's work
+folder. Reports then read
 those tables instead of decoding packets again.
 """
 
@@ -12,7 +13,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tracegraph.plans.jobs import DEFAULT_SINCE, ProvenanceJob
+from tracegraph.plans.jobs import DEFAULT_SINCE, ProvenanceJob, read_outputs
 
 _BUILT: dict[tuple, "ProvenanceTables"] = {}
 
@@ -20,10 +21,10 @@ _BUILT: dict[tuple, "ProvenanceTables"] = {}
 @dataclass
 class ProvenanceTables:
     job: ProvenanceJob
-    paths: dict[str, str]
+    folder: str
 
     def _read(self, name: str) -> DataFrame:
-        return self.job.spark.read.parquet(self.paths[name])
+        return read_outputs(self.job.spark, self.folder, name)
 
     @property
     def vertices(self) -> DataFrame:

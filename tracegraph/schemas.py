@@ -36,3 +36,19 @@ EDGE_COLUMNS = ["machine_id", "received_at", "edge_id", "section", "src", "dst",
                 "w3c_type", "attributes"]
 VERTEX_COLUMNS = ["machine_id", "received_at", "id", "section", "w3c_type", "attributes"]
 REJECT_COLUMNS = ["machine_id", "topic", "received_at", "section", "record_key", "reason", "raw"]
+
+# One folder holds a provenance run's three tables as partitions of ``output``.
+OUTCOMES = T.StructType([
+    T.StructField("machine_id", T.StringType()),
+    T.StructField("topic", T.StringType()),
+    T.StructField("received_at", T.TimestampType()),
+    T.StructField("section", T.StringType()),
+    T.StructField("record_key", T.StringType()),
+    T.StructField("w3c_type", T.StringType()),
+    T.StructField("src", T.StringType()),
+    T.StructField("dst", T.StringType()),
+    T.StructField("attributes", ATTRIBUTES),
+    T.StructField("reason", T.StringType()),
+    T.StructField("raw", T.StringType()),
+    T.StructField("output", T.StringType()),
+])
