@@ -160,8 +160,8 @@ def enforce(recs: DataFrame, mode: str = "fail") -> DataFrame:
 
 
 def first_invalid(recs: DataFrame):
-    """The first invalid record found, or None; one bounded row at most."""
-    rows = recs.filter(F.col("reason").isNotNull()).select(
+    """The first invalid vertex or edge record found, or None; one bounded row at most."""
+    rows = recs.filter(F.col("reason").isNotNull() & (F.col("kind") != "packet")).select(
         "section", "record_key", "reason").limit(1).collect()
     return rows[0] if rows else None
 
