@@ -93,3 +93,27 @@ def test_anomaly_and_clusters(spark, case):
     clusters = M.task_behaviour_clusters(spark, folder).collect()
     assert all(0 <= r["cluster"] < 8 for r in clusters)
     assert len({(r["machine_id"], r["task"]) for r in clusters}) == len(clusters)
+
+
+def test_machine_baseline_drift(spark, case):
+    folder, o, _ = case
+    per = defaultdict(Counter)
+    for m, at, _, _, _, _, t, _ in o.edges:
+        if at is not None:
+            per[(m, naive(at).date())][t] += 1
+    first = {}
+    for m, day in per:
+        first[m] = min(first.get(m, day), day)
+    expected = {}
+    for (m, day), counts in per.items():
+        base = per[(m, first[m])]
+        n, nb = sum(counts.values()), sum(base.values())
+        types = set(counts) | set(base)
+        tv = 0.5 * sum(abs(counts[t] / n - base[t] / nb) for t in types)
+        expected[(m, day)] = (n, first[m], tv)
+    got = {(r["machine_id"], r["day"]): (r["n_edges"], r["baseline_day"], r["drift"])
+           for r in Q.machine_baseline_drift(spark, folder).collect()}
+    assert set(got) == set(expected)
+    for key, (n, base_day, tv) in expected.items():
+        assert got[key][:2] == (n, base_day)
+        assert got[key][2] == pytest.approx(tv, abs=1e-9)

@@ -398,3 +398,38 @@ def flow_pattern_heavy_hitters(patterns: DataFrame, min_share: float = 0.01) ->
     return (attach_scalars(totals, grand)
             .filter(F.col("est_edges") >= F.col("_total") * F.lit(min_share))
             .select("src_type", "w3c_type", "dst_type", F.col("est_edges").cast("bigint")))
+
+
+def baseline_drift(edges: DataFrame) -> DataFrame:
+    """Per (machine, UTC day): how far the day's relation-type mix is from the
+    machine's first day with edges.
+
+    ``drift`` is the total-variation distance between the two type shares
+    (0 = same mix, 1 = disjoint types); the baseline day itself scores 0.
+    Only the types present in a day are joined to the baseline: the baseline
+    share of types absent from the day is 1 minus the share of those present.
+    Every step is a partial aggregate keyed at least by (machine, day), so a
+    machine holding most edges collapses to one row per day and type before
+    any shuffle.
+    """
+    dated = edges.filter(F.col("received_at").isNotNull()).select(
+        "machine_id", utc_day(F.col("received_at")).alias("day"), "w3c_type")
+    per = dated.groupBy("machine_id", "day", "w3c_type").agg(F.count(F.lit(1)).alias("n"))
+    days = per.groupBy("machine_id", "day").agg(F.sum("n").alias("n_edges"))
+    first = days.groupBy("machine_id").agg(F.min("day").alias("baseline_day"))
+    base_days = days.join(first, "machine_id").filter(F.col("day") == F.col("baseline_day"))
+    base = (per.join(base_days.select("machine_id", "day", F.col("n_edges").alias("_base_total")),
+                     ["machine_id", "day"])
+            .select("machine_id", "w3c_type", (F.col("n") / F.col("_base_total")).alias("_q")))
+    joined = (per.join(days, ["machine_id", "day"])
+              .join(base, ["machine_id", "w3c_type"], "left")
+              .select("machine_id", "day", "n_edges",
+                      (F.col("n") / F.col("n_edges")).alias("_p"),
+                      F.coalesce(F.col("_q"), F.lit(0.0)).alias("_q")))
+    summed = joined.groupBy("machine_id", "day", "n_edges").agg(
+        F.sum(F.abs(F.col("_p") - F.col("_q"))).alias("_present"),
+        F.sum("_q").alias("_q_present"))
+    drift = F.lit(0.5) * (F.col("_present") + (F.lit(1.0) - F.col("_q_present")))
+    return summed.join(first, "machine_id").select(
+        "machine_id", "day", "n_edges", "baseline_day",
+        F.greatest(F.lit(0.0), drift).alias("drift"))

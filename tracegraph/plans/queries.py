@@ -388,3 +388,9 @@ def sample_edges(spark, data_dir, since=DEFAULT_SINCE, fraction=0.01, seed=17):
 def incident_flow_summary(spark, data_dir, since=DEFAULT_SINCE):
     incidents = read_incidents(spark, table_path(data_dir, "incidents"))
     return A.incident_flow_summary(incidents, fresh_machine_edges(spark, data_dir, since))
+
+
+def machine_baseline_drift(spark, data_dir, since=DEFAULT_SINCE):
+    """Per fresh machine and UTC day, the distance of its relation-type mix from
+    its first day: slow changes an hourly score against recent history misses."""
+    return A.baseline_drift(fresh_machine_edges(spark, data_dir, since))
