@@ -382,3 +382,25 @@ def test_approximate_and_sampled(spark, case):
             lo, hi = s.index(v), len(s) - 1 - s[::-1].index(v)
             target = q * len(s)
             assert min(abs(lo - target), abs(hi - target), 0 if lo <= target <= hi else 1e9) <= 0.01 * len(s) + 1
+
+
+def test_vertex_lifetimes(spark, case):
+    folder, o = case
+    objects = {}
+    for m, at, k, *_ in o.vertices:
+        if at is None or type_tag(k) == "2000000000100000":
+            continue
+        f = key_fields(k, "object")
+        if f is None:
+            continue
+        obj = (m, f[0], f[1], f[2])
+        versions, n, first, last = objects.get(obj, (set(), 0, at, at))
+        objects[obj] = (versions | {f[4]}, n + 1, min(first, at), max(last, at))
+    got = {(r["machine_id"], r["type"], r["id"], r["boot_id"]):
+           (r["n_versions"], r["n_records"], r["first_seen"], r["last_seen"], r["lifetime_seconds"])
+           for r in Q.vertex_lifetimes(spark, folder).collect()}
+    expected = {obj: (len(v), n, naive(first), naive(last), (last - first).total_seconds())
+                for obj, (v, n, first, last) in objects.items()}
+    assert {k: v[:4] for k, v in got.items()} == {k: v[:4] for k, v in expected.items()}
+    for k, v in expected.items():
+        assert got[k][4] == pytest.approx(v[4])

@@ -433,3 +433,28 @@ def baseline_drift(edges: DataFrame) -> DataFrame:
     return summed.join(first, "machine_id").select(
         "machine_id", "day", "n_edges", "baseline_day",
         F.greatest(F.lit(0.0), drift).alias("drift"))
+
+
+def object_lifetimes(vertices: DataFrame, object_ids: DataFrame) -> DataFrame:
+    """Per kernel object (machine, type, id, boot): how long it stays in use.
+
+    ``first_seen`` and ``last_seen`` are the earliest and latest arrival of
+    any version of the object among the vertex records; ``lifetime_seconds``
+    is their difference. Vertex occurrences are first reduced to one row per
+    (machine, key), so only distinct keys meet the decoded identifier table.
+    """
+    per_key = (vertices.filter(F.col("received_at").isNotNull())
+               .groupBy("machine_id", F.col("id").alias("node_key"))
+               .agg(F.min("received_at").alias("_first"), F.max("received_at").alias("_last"),
+                    F.count(F.lit(1)).alias("_n")))
+    ok = object_ids.filter(F.col("error").isNull()).select("node_key", "type", "id", "boot_id",
+                                                           "version")
+    objects = per_key.join(ok, "node_key").groupBy("machine_id", "type", "id", "boot_id").agg(
+        F.countDistinct("version").alias("n_versions"),
+        F.sum("_n").alias("n_records"),
+        F.min("_first").alias("first_seen"), F.max("_last").alias("last_seen"))
+    return objects.select(
+        "machine_id", "type", "id", "boot_id", "n_versions", "n_records", "first_seen",
+        "last_seen",
+        ((F.unix_micros("last_seen") - F.unix_micros("first_seen")) / F.lit(1e6))
+        .alias("lifetime_seconds"))

@@ -394,3 +394,10 @@ def machine_baseline_drift(spark, data_dir, since=DEFAULT_SINCE):
     """Per fresh machine and UTC day, the distance of its relation-type mix from
     its first day: slow changes an hourly score against recent history misses."""
     return A.baseline_drift(fresh_machine_edges(spark, data_dir, since))
+
+
+def vertex_lifetimes(spark, data_dir, since=DEFAULT_SINCE):
+    """How long each kernel object of a fresh machine stays in use: the first
+    and last arrival of any of its versions, over the whole provenance."""
+    return A.object_lifetimes(fresh_machine_vertices(spark, data_dir, since),
+                              object_identities(spark, data_dir, since))
