@@ -37,3 +37,12 @@ def test_write_edges_append_reads_back_one_copy(spark, scratch):
     assert got.select("batch_id").distinct().collect()[0][0] == 7
     key = ["machine_id", "edge_id", "src", "dst", "w3c_type"]
     assert rows(got.select(*key)) == rows(edges.select(*key))
+
+
+def test_provenance_outputs_when_no_machine_is_fresh(spark, scratch):
+    from tracegraph.plans.jobs import ProvenanceJob, read_outputs
+    data = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    job = ProvenanceJob(spark, data, since="2099-01-01 00:00:00")
+    out = job.write_outputs(os.path.join(scratch, "empty"))
+    for name in ("vertices", "edges", "rejects"):
+        assert read_outputs(spark, out, name).count() == 0
