@@ -164,3 +164,18 @@ def test_registry_merge_is_idempotent(spark, scratch):
         if r["machine_id"] in stored and r["status"] != "active":
             assert r["status"] == stored[r["machine_id"]]["status"]
 
+
+
+def test_registry_snapshots_accumulate(spark, scratch):
+    folder = data_dir(FOLDER)
+    messages = spark.read.parquet(f"{folder}/messages.parquet")
+    announcements = messages.filter(F.col("topic").startswith("fleet/machines"))
+    provenance = messages.filter(~F.col("topic").startswith("fleet/machines"))
+    work = S.MonitorBatch(f"{scratch}/m", "2026-03-03 00:00:00")
+    work(announcements, 0)
+    work(provenance, 1)
+    first = {r[0] for r in work.registered(spark, 0).collect()}
+    second = {r[0] for r in work.registered(spark, 1).collect()}
+    assert first == second == {r["machine_id"] for r in Q.discover_machines(spark, folder).collect()}
+    # Batch 1 announced nothing, so every fresh machine was routed from batch 1 on.
+    assert spark.read.parquet(f"{scratch}/m/edges").count() == Q.fresh_machine_edges(spark, folder).count()
