@@ -179,3 +179,25 @@ def test_registry_snapshots_accumulate(spark, scratch):
     assert first == second == {r["machine_id"] for r in Q.discover_machines(spark, folder).collect()}
     # Batch 1 announced nothing, so every fresh machine was routed from batch 1 on.
     assert spark.read.parquet(f"{scratch}/m/edges").count() == Q.fresh_machine_edges(spark, folder).count()
+
+
+def test_vertex_merge_compaction_matches_one_merge(spark, scratch):
+    folder = data_dir(FOLDER)
+    vertices = Q.fresh_machine_vertices(spark, folder)
+    parts = 5
+    bucket = F.pmod(F.xxhash64("id", "received_at"), F.lit(parts))
+    merge = S.VertexMerge(f"{scratch}/dim", compact_every=2)
+    for i in range(parts):
+        merge(vertices.filter(bucket == i), i)
+    # Replaying batches after a compaction changes nothing.
+    merge(vertices.filter(bucket == 3), 3)
+    merge(vertices.filter(bucket == 4), 4)
+    got = S.current_dimension(spark, f"{scratch}/dim", parts - 1, 2)
+    expected = vertex_dimension(vertices)
+
+    def rows(df):
+        return Counter((r["machine_id"], r["id"], r["section"], r["w3c_type"],
+                        tuple(sorted(r["attributes"].items())), r["first_seen_at"],
+                        r["last_seen_at"], r["n_records"]) for r in df.collect())
+    assert rows(got) == rows(expected)
+    assert os.path.exists(f"{scratch}/dim/base/v=3/_SUCCESS")
