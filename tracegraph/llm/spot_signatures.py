@@ -29,8 +29,8 @@ def signatures(text: F.Column) -> F.Column:
     """
     words = F.trim(F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), _SPACE, " "))
     common = "|".join(dict.fromkeys(COMMON_WORDS))
-    marked = F.regexp_replace(words, rf"(?<![^ ])(?:(?:{common})[.,;:!?]* )+", "\u0001")
-    chains = F.regexp_extract_all(marked, F.lit("\u0001(?=([^ \u0001]+(?: \u0001?[^ \u0001]+)?))"), F.lit(1))
+    marked = F.regexp_replace(words, rf"(?<![^ ])(?:{common})[.,;:!?]* ", "\u0001")
+    chains = F.regexp_extract_all(marked, F.lit("\u0001(?=([^ \u0001]+(?: \u0001*[^ \u0001]+)?))"), F.lit(1))
     chains = F.when(F.size(chains) > 0, chains).when(words != "", F.array(words)).otherwise(F.array().cast("array<string>"))
     return F.array_sort(F.array_distinct(F.transform(chains, lambda x: F.hash(F.translate(x, "\u0001", "")))))
 
