@@ -5,7 +5,6 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +12,7 @@ from pyspark.sql import functions as F
 from tracegraph.llm.words import slices, split_words
 
 # Most labelled rows that training reads, for each of the two labels.
-TRAINING_ROWS = 2000
+TRAINING_ROWS = 1500
 SUBWORD_BYTES = (3, 4, 5)
 BUCKETS = 1 << 18
 DIMENSIONS = 8
@@ -48,8 +47,8 @@ class Subwords:
         values = weights[self.ids[0]]
         for row in self.ids[1:]:
             values += weights[row]
-        sums = np.concatenate([[0.0], np.cumsum(values, dtype=np.float64)])
-        return (sums[self.passage_bounds[1:]] - sums[self.passage_bounds[:-1]]) / np.maximum(LEAST_SUBWORDS, self.counts)
+        sums = np.add.reduceat(np.append(values, np.float32(0)), self.passage_bounds[:-1])
+        return np.where(self.counts > 0, sums, 0.0) / np.maximum(LEAST_SUBWORDS, self.counts)
 
 
 def subwords(texts: pa.Array) -> Subwords:
@@ -122,7 +121,7 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-np.clip(np.maximum.reduceat(logits, found.text_bounds[:-1]), -30, 30)))
 
 
-def train(texts: pa.Array, toxic: np.ndarray, seed: int = 0) -> ToxicityModel:
+def train(texts: pa.Array | pa.ChunkedArray, toxic: np.ndarray, seed: int = 0) -> ToxicityModel:
     """Fit subword embeddings and the softmax over their mean together, by AdaGrad.
 
     A label belongs to a whole text while a passage is what is scored. The
@@ -168,22 +167,22 @@ def train(texts: pa.Array, toxic: np.ndarray, seed: int = 0) -> ToxicityModel:
     return ToxicityModel((embeddings @ (layer[:, 1] - layer[:, 0])).astype(np.float32), float(bias[1] - bias[0]))
 
 
-def training_rows(docs: DataFrame, labels: DataFrame, rows_per_label: int = TRAINING_ROWS) -> pd.DataFrame:
+def training_rows(docs: DataFrame, labels: DataFrame, rows_per_label: int = TRAINING_ROWS) -> pa.Table:
     """At most ``rows_per_label`` labelled texts of each label, chosen by a hash of their doc_id."""
     known = labels.filter("toxic in (0, 1) and doc_id is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     order = F.xxhash64(F.col("doc_id"))
     chosen = [known.filter(F.col("toxic") == label).orderBy(order, "doc_id").limit(rows_per_label) for label in (0, 1)]
     chosen = F.broadcast(chosen[0].unionByName(chosen[1]))
-    rows = docs.select("doc_id", "text").join(chosen, "doc_id").select("doc_id", "text", "toxic").toPandas()
-    return rows.drop_duplicates("doc_id").sort_values("doc_id")
+    return docs.select("doc_id", "text").join(chosen, "doc_id").select("doc_id", "text", "toxic").toArrow().sort_by("doc_id")
 
 
 def fit(docs: DataFrame, labels: DataFrame, rows_per_label: int = TRAINING_ROWS) -> ToxicityModel:
     """Train on the labelled texts among ``docs``. Without examples of both labels every score is 0."""
     rows = training_rows(docs, labels, rows_per_label)
-    if rows["toxic"].nunique() < 2:
+    toxic = rows["toxic"].to_numpy()
+    if len(np.unique(toxic)) < 2:
         return ToxicityModel(np.zeros(BUCKETS + 1, np.float32), -30.0)
-    return train(pa.array(rows["text"], pa.large_string(), from_pandas=True), rows["toxic"].to_numpy())
+    return train(rows["text"], toxic)
 
 
 def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
