@@ -138,13 +138,15 @@ def train(texts: pa.Array | pa.ChunkedArray, toxic: np.ndarray, seed: int = 0) -
     squares = [np.full_like(x, 1e-6) for x in (embeddings[:, 0], layer, bias)]
     targets = np.eye(2, dtype=np.float32)[toxic.astype(int)]
     bounds, counts = found.text_bounds, np.diff(found.text_bounds)
+    # Few examples are learned in smaller steps, so that they get enough of them.
+    steps = max(1, len(counts) // 256, min(16, len(counts) // 8))
     for turn in range(ROUNDS):
         if turn < WARM_ROUNDS:
             chosen = bounds[:-1] + random.integers(0, counts)
         else:
             difference = embeddings @ (layer[:, 1] - layer[:, 0])
             chosen = best_passages(found.means(difference), bounds)
-        for part in np.array_split(random.permutation(len(chosen)), max(1, len(chosen) // 256)):
+        for part in np.array_split(random.permutation(len(chosen)), steps):
             starts, ends = found.passage_bounds[chosen[part]], found.passage_bounds[chosen[part] + 1]
             spans = ends - starts
             places = np.arange(spans.sum()) + np.repeat(starts - (np.cumsum(spans) - spans), spans)
