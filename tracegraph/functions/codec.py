@@ -20,7 +20,7 @@ MAX_INFLATED_BYTES = 4 * 1024 * 1024
 
 # Standard alphabet with '=' padding only at the end; the length check below
 # completes the test. A single character class keeps the JVM regex linear.
-_BASE64_SHAPE = r"^[A-Za-z0-9+/]*={0,2}$"
+_BASE64_SHAPE = r"^[A-Za-z0-9+/]*={0,2}\z"
 
 
 def is_standard_base64(col: Column) -> Column:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 # Announcement dates: year:month:day'T'hour:minute:second, fields other than
 # the year possibly without leading zeros, e.g. 2026:3:2T1:2:3.
-ANNOUNCEMENT_DATE = r"^([0-9]{4}):([0-9]{1,2}):([0-9]{1,2})T([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2})$"
+ANNOUNCEMENT_DATE = r"^([0-9]{4}):([0-9]{1,2}):([0-9]{1,2})T([0-9]{1,2}):([0-9]{1,2}):([0-5]?[0-9])\z"
 
 
 def parse_announcement_date(text: Column, zone: str = "UTC") -> Column:

@@ -227,8 +227,8 @@ def written_then_executed(edges: DataFrame) -> DataFrame:
 
 def machine_hex(machine_id):
     """The decimal topic machine ID as 8-digit lower-case hex; null unless below 2^32."""
-    digits = machine_id.rlike("^[0-9]{1,10}$")
-    value = F.when(digits, machine_id.cast("decimal(20,0)"))
+    digits = machine_id.rlike(r"^0*[0-9]{1,10}\z")
+    value = F.when(digits, F.regexp_replace(machine_id, "^0+(?=[0-9])", "").cast("decimal(20,0)"))
     return F.when(digits & (value < F.lit(4294967296)),
                   F.lower(F.lpad(F.conv(machine_id, 10, 16), 8, "0")))
 

@@ -45,7 +45,7 @@ def machine_hour_features(spark, data_dir, since=DEFAULT_SINCE):
     incidents = read_incidents(spark, table_path(data_dir, "incidents")).select(
         "incident_id", "machine_id", "opened_at", "closed_at",
         F.lower(F.trim("label")).alias("label")).distinct()
-    data_end = features.agg(F.max("hour").alias("_end"))
+    data_end = features.agg((F.max("hour") + F.expr("INTERVAL 1 HOUR")).alias("_end"))
     hours = incident_hours(attach_scalars(incidents, data_end), F.col("_end"))
     labels = hours.groupBy("machine_id", "hour").agg(
         F.max(F.when(F.col("label") == "intrusion", 2).when(F.col("label") == "benign", 1))
@@ -88,7 +88,7 @@ def intrusion_window_classifier(spark, data_dir, since=DEFAULT_SINCE):
     features = _history_features(machine_hour_features(spark, data_dir, since))
     data = features.select("machine_id", "hour", "label",
                            array_to_vector("_features").alias("raw_features"))
-    held_out = F.col("machine_id").cast("decimal(38,0)") % 5 == 0
+    held_out = F.col("machine_id").try_cast("decimal(38,0)") % 5 == 0
     train = data.filter(F.col("label").isNotNull() & ~F.coalesce(held_out, F.lit(False))).withColumn(
         "y", (F.col("label") == "intrusion").cast("double"))
     scaler = StandardScaler(inputCol="raw_features", outputCol="features", withMean=True)
