@@ -16,6 +16,10 @@ COMMON_WORDS = (
     "al con de del el las lo los no para por se su una y"
 ).split()
 
+# The same as a pattern, with words of one first letter together.
+_COMMON = "|".join(f"{first}(?:{'|'.join(sorted({w[1:] for w in COMMON_WORDS if w[0] == first}, reverse=True))})"
+                   for first in sorted({w[0] for w in COMMON_WORDS}))
+
 _SPACE = r"[\x20\x09-\x0D]+"
 
 
@@ -28,9 +32,9 @@ def signatures(text: F.Column) -> F.Column:
     text without words gets none.
     """
     words = F.trim(F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), _SPACE, " "))
-    common = "|".join(dict.fromkeys(COMMON_WORDS))
-    marked = F.regexp_replace(words, rf"(?<![^ ])(?:{common})[.,;:!?]* ", "\u0001")
-    chains = F.regexp_extract_all(marked, F.lit("\u0001(?=([^ \u0001]+(?: \u0001*[^ \u0001]+)?))"), F.lit(1))
+    # Each common word, with the space before it, becomes one mark.
+    marked = F.regexp_replace(F.concat(F.lit(" "), words, F.lit(" ")), f" (?:{_COMMON})[.,;:!?]*(?= )", "\u0001")
+    chains = F.regexp_extract_all(marked, F.lit("\u0001 (?=([^ \u0001]+\u0001*(?: [^ \u0001]+)?))"), F.lit(1))
     chains = F.when(F.size(chains) > 0, chains).when(words != "", F.array(words)).otherwise(F.array().cast("array<string>"))
     return F.array_sort(F.array_distinct(F.transform(chains, lambda x: F.hash(F.translate(x, "\u0001", "")))))
 
@@ -93,7 +97,7 @@ def compare_with_next(docs: DataFrame) -> DataFrame:
     are left out. Other columns of ``docs`` are not read.
     """
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), text.alias("text"))
+    docs = docs.select("doc_id", text.alias("text"))
     ring = cut(_ring(docs.select("doc_id", F.length("text").cast("bigint").alias("n_chars"))))
     signed = materialize(docs.filter(F.col("doc_id").isNotNull())
                          .select("doc_id", "text", signatures(F.col("text")).alias("signatures"))).join(ring, "doc_id")
