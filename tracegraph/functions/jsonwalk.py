@@ -4,6 +4,11 @@ Every level is parsed with ``from_json(..., 'map<string,string>')``: objects
 become ordered (key, text) entries, strings their content, numbers their
 shortest text, nested values compact JSON and JSON null a SQL null. Parsing
 one level at a time keeps a malformed member from hiding its siblings.
+
+The text of an entry no longer tells a string from another value: the string
+"{}" and an empty object look alike. Where that matters, the string tokens of
+the enclosing text get a tag in front and are parsed once more. Only texts in
+which the two could be mixed up pay for it.
 """
 
 from __future__ import annotations
@@ -25,6 +30,13 @@ GENERATED_SOURCE_KEY = "prov:activity"
 GENERATED_DESTINATION_KEY = "prov:entity"
 TYPE_KEY = "prov:type"
 
+# A JSON string with its content as group 1, and the start of one that holds object text.
+STRING_TOKEN = r'"([^"\\]*+(?:\\.[^"\\]*+)*+)"'
+OBJECT_IN_STRING = r'"[ \uFEFF]*+[{\\]'
+
+# Put before the text of a string that could pass for an object. No object text starts with it.
+STRING_MARK = "\u0000"
+
 
 def raw_entries(text: Column) -> Column:
     """Ordered (key, value) entries of a JSON object text, repeats kept; null if
@@ -32,14 +44,33 @@ def raw_entries(text: Column) -> Column:
     return F.map_entries(F.from_json(text, TEXT_MAP))
 
 
-def with_entries(df: DataFrame, text_col: str, out_col: str) -> DataFrame:
+def tagged_entries(text: Column) -> Column:
+    """The entries of an object text with an "s" before every key and every string value."""
+    return raw_entries(F.regexp_replace(text, STRING_TOKEN, '"s$1"'))
+
+
+def unmarked(value: Column) -> Column:
+    """``value`` without the mark that ``with_entries`` may have put before it."""
+    return F.when(F.startswith(value, F.lit(STRING_MARK)), F.substring(value, 2, 2**31 - 1)).otherwise(value)
+
+
+def with_entries(df: DataFrame, text_col: str, out_col: str, mark_strings: bool = False) -> DataFrame:
     """Add ``out_col``: the entries of ``text_col`` with repeated keys collapsed.
 
     The text is parsed in its own projection, so the parse runs once even
-    though the de-duplication refers to its result several times.
+    though the de-duplication refers to its result several times. With
+    ``mark_strings``, strings that could pass for an object start with
+    ``STRING_MARK``, so parsing them as an object gives null.
     """
     raw_col = f"{out_col}__raw"
     staged = df.withColumn(raw_col, raw_entries(F.col(text_col)))
+    if mark_strings:
+        marked = F.zip_with(F.col(raw_col), tagged_entries(F.col(text_col)), lambda entry, tagged: F.struct(
+            entry["key"].alias("key"),
+            F.when(F.startswith(tagged["value"], F.lit("s")), F.concat(F.lit(STRING_MARK), entry["value"]))
+            .otherwise(entry["value"]).alias("value")))
+        staged = staged.withColumn(raw_col, F.when(F.col(text_col).rlike(OBJECT_IN_STRING), marked)
+                                   .otherwise(F.col(raw_col)))
     return staged.withColumn(out_col, last_wins(F.col(raw_col))).drop(raw_col)
 
 
@@ -72,14 +103,15 @@ def attribute_map(ents: Column, structural: Column) -> Column:
 
 def looks_like_non_string(value: Column) -> Column:
     """Values whose text could come from a JSON number, boolean, object or array."""
-    return value.rlike(r"^(-?[0-9]|true$|false$|\{|\[)")
+    return value.rlike(r"^(-?[0-9][0-9.eE+-]*\z|true\z|false\z|\{|\[)")
 
 
 def is_json_string(record_text: Column, key: Column, value: Column) -> Column:
-    """Whether ``key`` holds a JSON string in the record (compact JSON text).
+    """Whether the last ``key`` of the record itself holds a JSON string.
 
     Only values that could be something else are checked against the text.
     """
-    marker = F.concat(F.lit('"'), key, F.lit('":"'))
-    return F.when(value.isNull(), F.lit(True)).when(
-        looks_like_non_string(value), F.contains(record_text, marker)).otherwise(F.lit(True))
+    held = F.try_element_at(F.filter(tagged_entries(record_text), lambda e: e["key"] == F.concat(F.lit("s"), key)),
+                            F.lit(-1))["value"]
+    return F.when(value.isNull() | ~looks_like_non_string(value), F.lit(True)).otherwise(
+        F.coalesce(F.startswith(held, F.lit("s")), F.lit(False)))

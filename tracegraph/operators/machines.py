@@ -36,10 +36,10 @@ def parse_machines(decoded: DataFrame, zone: str = "UTC") -> DataFrame:
     ``missing_machine`` and ``bad_date``.
     """
     keep = ["topic", "received_at", "doc", "error"]
-    staged = with_entries(decoded.select(*keep), "doc", "_top")
+    staged = with_entries(decoded.select(*keep), "doc", "_top", mark_strings=True)
     staged = staged.select(*keep[:2], "error", value_of(F.col("_top"), "entity").alias("_entity"))
     staged = staged.withColumn("_raw_members", raw_entries(F.col("_entity")))
-    staged = with_entries(staged, "_entity", "_members")
+    staged = with_entries(staged, "_entity", "_members", mark_strings=True)
     first_key = F.try_element_at(F.col("_raw_members"), F.lit(1))["key"]
     staged = staged.select("topic", "received_at", "error", first_key.alias("_machine"),
                            value_of(F.col("_members"), first_key).alias("_member_text"))

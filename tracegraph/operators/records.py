@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from tracegraph.functions.staging import materialize
 from tracegraph.functions.jsonwalk import (
     DESTINATION_KEYS, EDGE_SECTIONS, GENERATED_DESTINATION_KEY, GENERATED_SOURCE_KEY,
-    SOURCE_KEYS, TYPE_KEY, VERTEX_SECTIONS, attribute_map, is_json_string, last_of, value_of,
-    with_entries)
+    SOURCE_KEYS, TYPE_KEY, VERTEX_SECTIONS, attribute_map, is_json_string, last_of, unmarked,
+    value_of, with_entries)
 
 # Validation failures, in the order they are checked.
 REASONS = ["missing_src", "missing_dst", "missing_type", "no_attributes", "not_string"]
@@ -52,21 +52,21 @@ def members(decoded: DataFrame, sections: list[str] = GRAPH_SECTIONS,
     else:
         extra = []
         docs = decoded.filter(F.col("error").isNull() & F.col("doc").isNotNull()).select(*carry, "doc")
-    docs = with_entries(docs, "doc", "_top")
+    docs = with_entries(docs, "doc", "_top", mark_strings=True)
     picked = F.filter(F.col("_top"), lambda e: e["key"].isin(sections))
     if packet_errors:
         picked = F.when(failed, _placeholder()).otherwise(picked)
     by_section = docs.select(*carry, *extra, F.explode(picked).alias("_s"))
     by_section = by_section.select(*carry, *extra, F.col("_s.key").alias("section"),
                                    F.col("_s.value").alias("_section_text"))
-    by_section = with_entries(by_section, "_section_text", "_members")
+    by_section = with_entries(by_section, "_section_text", "_members", mark_strings=True)
     listed = F.col("_members")
     if packet_errors:
         listed = F.when(failed, _placeholder()).otherwise(listed)
     by_member = by_section.select(*carry, *extra, "section", F.explode(listed).alias("_m"))
     flat = by_member.select(*carry, *extra, "section", F.col("_m.key").alias("record_key"),
                             F.col("_m.value").alias("record_text"))
-    return materialize(with_entries(flat, "record_text", "rec"))
+    return materialize(with_entries(flat, "record_text", "rec").withColumn("record_text", unmarked(F.col("record_text"))))
 
 
 def _placeholder() -> Column:
@@ -186,18 +186,3 @@ def rejects(recs: DataFrame) -> DataFrame:
     extra = [c for c in ("topic", "received_at") if c in recs.columns]
     return recs.filter(F.col("reason").isNotNull()).select(
         "machine_id", *extra, "section", "record_key", "reason", "raw")
-
-
-def record_attributes(recs: DataFrame) -> DataFrame:
-    """One row per (valid record occurrence, attribute): kind, section, key, value."""
-    valid = recs.filter(F.col("reason").isNull())
-    return valid.select("machine_id", "kind", "section", "record_key",
-                        F.explode("attributes").alias("key", "value"))
-
-
-def packet_rejects(decoded: DataFrame) -> DataFrame:
-    """Undecodable messages in the rejects layout, the wire text as raw."""
-    return decoded.filter(F.col("error").isNotNull()).select(
-        "machine_id", "topic", "received_at", F.lit(None).cast("string").alias("section"),
-        F.lit(None).cast("string").alias("record_key"), F.col("error").alias("reason"),
-        F.col("value").alias("raw"))
