@@ -9,7 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from tracegraph.functions.identifiers import RELATION_MIN_BYTES, type_tag, with_key_bytes
 from tracegraph.functions.staging import attach_scalars
 from tracegraph.functions.timeparse import utc_day, utc_hour
 
@@ -65,36 +67,47 @@ def attribute_key_stats(attribute_rows: DataFrame) -> DataFrame:
         F.countDistinct("machine_id").alias("n_machines"))
 
 
-def edges_per_packet_stats(packets: DataFrame) -> DataFrame:
-    """``packets`` holds one row per decodable routed packet with its ``n_edges``."""
-    return packets.groupBy("machine_id").agg(
-        F.count(F.lit(1)).alias("n_packets"),
-        F.min("n_edges").alias("min_edges"),
-        F.max("n_edges").alias("max_edges"),
-        F.sum("n_edges").alias("total_edges"),
-        (F.sum("n_edges") / F.count(F.lit(1))).alias("avg_edges"))
+def edges_per_packet_stats(recs: DataFrame, routed: DataFrame) -> DataFrame:
+    """Valid edges per decodable packet, summarised per machine.
 
-
-def machine_activity_summary(discovered: DataFrame, routed_decoded: DataFrame,
-                             vertices: DataFrame, edges: DataFrame,
-                             record_rejects: DataFrame) -> DataFrame:
-    """One health line per fresh machine, zero counts for machines without provenance."""
-    msgs = routed_decoded.groupBy("machine_id").agg(
-        F.count(F.lit(1)).alias("n_messages"), F.count("error").alias("n_bad_packets"),
-        F.min("received_at").alias("first_received_at"),
-        F.max("received_at").alias("last_received_at"))
-    nv = vertices.groupBy("machine_id").agg(F.count(F.lit(1)).alias("n_vertices"))
-    ne = edges.groupBy("machine_id").agg(F.count(F.lit(1)).alias("n_edges"))
-    nr = record_rejects.groupBy("machine_id").agg(F.count(F.lit(1)).alias("n_rejects"))
-    out = (discovered.select("machine_id", "first_fresh_at")
-           .join(msgs, "machine_id", "left").join(nv, "machine_id", "left")
-           .join(ne, "machine_id", "left").join(nr, "machine_id", "left"))
-    zero = F.lit(0).cast("bigint")
-    return out.select(
-        "machine_id", "first_fresh_at",
-        *[F.coalesce(c, zero).alias(c) for c in ("n_messages", "n_bad_packets", "n_vertices",
-                                                  "n_edges", "n_rejects")],
-        "first_received_at", "last_received_at")
+    ``recs`` holds the records and failures of all packets, with a packet_id;
+    ``routed`` one row per packet. A packet without records is in ``routed`` only.
+    """
+    edge = (F.col("kind") == "edge") & F.col("reason").isNull()
+    packets = recs.groupBy("machine_id", "packet_id").agg(
+        F.count_if(edge).alias("n_edges"), F.max(F.col("kind") == "packet").alias("failed"))
+    found = packets.groupBy("machine_id").agg(
+        F.count_if("failed").alias("n_failed"), F.count_if(~F.col("failed")).alias("n_filled"),
+        F.min(F.when(~F.col("failed"), F.col("n_edges"))).alias("least"),
+        F.max("n_edges").alias("most"), F.sum("n_edges").alias("total"))
+    none = F.lit(0).cast("bigint")
+    return (routed.groupBy("machine_id").agg(F.count(F.lit(1)).alias("n_routed")).join(found, "machine_id", "left")
+            .withColumn("n_packets", F.col("n_routed") - F.coalesce("n_failed", none)).filter("n_packets > 0")
+            .select("machine_id", "n_packets",
+                    F.when(F.col("n_filled") == F.col("n_packets"), F.col("least")).otherwise(none).alias("min_edges"),
+                    F.coalesce("most", none).alias("max_edges"), F.coalesce("total", none).alias("total_edges"),
+                    (F.coalesce("total", none) / F.col("n_packets")).alias("avg_edges")))
+
+
+# Copies of one row that a sample numbers at a time.
+COPY_BLOCK = 100_000
+
+
+def sample_rows(rows: DataFrame, fraction: float, seed: int) -> DataFrame:
+    """Keep each row with probability ``fraction``, copies of a row deciding separately.
+
+    The choice follows from the seed, the row's content and the copy's number,
+    so it does not depend on how the rows are partitioned.
+    """
+    maps = [f.name for f in rows.schema.fields if isinstance(f.dataType, T.MapType)]
+    plain = rows.select(*[F.array_sort(F.map_entries(c)).alias(c) if c in maps else F.col(c) for c in rows.columns])
+    blocks = (plain.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("_copies"))
+              .withColumn("_content", F.xxhash64(F.lit(seed), *rows.columns))
+              .withColumn("_start", F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("_copies"), F.lit(COPY_BLOCK).cast("bigint")))))
+    copies = F.sequence(F.col("_start"), F.least(F.col("_copies"), F.col("_start") + COPY_BLOCK - 1))
+    kept = F.filter(copies, lambda n: F.pmod(F.xxhash64(F.col("_content"), n), F.lit(2**32)) < fraction * 2**32)
+    return blocks.withColumn("_copy", F.explode(kept)).select(
+        *[F.map_from_entries(c).alias(c) if c in maps else F.col(c) for c in rows.columns])
 
 
 # Vertex dimension reports ---------------------------------------------------------
@@ -245,12 +258,17 @@ def identity_machine_mismatch(vertices: DataFrame, object_ids: DataFrame) -> Dat
         F.count(F.when(mismatch, F.lit(1))).alias("n_mismatch"))
 
 
+def key_sightings(vertices: DataFrame) -> DataFrame:
+    """First and last arrival of each key per machine, reduced before any join."""
+    return vertices.groupBy("machine_id", "id").agg(
+        F.min("received_at").alias("first_at"), F.max("received_at").alias("last_at"))
+
+
 def machine_boot_sessions(vertices: DataFrame, object_ids: DataFrame) -> DataFrame:
     ok = object_ids.filter(F.col("error").isNull()).select(F.col("node_key").alias("id"), "boot_id")
-    joined = vertices.select("machine_id", "id", "received_at").join(ok, "id")
-    return joined.groupBy("machine_id", "boot_id").agg(
-        F.countDistinct("id").alias("n_keys"), F.min("received_at").alias("first_seen_at"),
-        F.max("received_at").alias("last_seen_at"))
+    return key_sightings(vertices).join(ok, "id").groupBy("machine_id", "boot_id").agg(
+        F.count(F.lit(1)).alias("n_keys"), F.min("first_at").alias("first_seen_at"),
+        F.max("last_at").alias("last_seen_at"))
 
 
 def object_version_span(vertices: DataFrame, object_ids: DataFrame) -> DataFrame:
@@ -267,16 +285,16 @@ def object_version_span(vertices: DataFrame, object_ids: DataFrame) -> DataFrame
 def network_flow_summary(vertices: DataFrame, network_ids: DataFrame) -> DataFrame:
     ok = network_ids.filter(F.col("error").isNull()).select(
         F.col("node_key").alias("id"), "snd_ip", "rcv_ip", "rcv_port", "protocol")
-    joined = vertices.select("machine_id", "id", "received_at").join(ok, "id")
-    return joined.groupBy("snd_ip", "rcv_ip", "rcv_port", "protocol").agg(
+    return key_sightings(vertices).join(ok, "id").groupBy("snd_ip", "rcv_ip", "rcv_port", "protocol").agg(
         F.countDistinct("id").alias("n_packets"), F.countDistinct("machine_id").alias("n_machines"),
-        F.min("received_at").alias("first_seen_at"), F.max("received_at").alias("last_seen_at"))
+        F.min("first_at").alias("first_seen_at"), F.max("last_at").alias("last_seen_at"))
 
 
-def relation_tag_by_type(edges: DataFrame, relation_ids: DataFrame) -> DataFrame:
-    tags = relation_ids.select("edge_id", F.col("type").alias("relation_type"))
-    joined = edges.select("machine_id", "edge_id", "w3c_type").join(tags, "edge_id", "left")
-    return joined.groupBy("w3c_type", "relation_type").agg(
+def relation_tag_by_type(edges: DataFrame) -> DataFrame:
+    """Edges per relation type and the type tag in their keys, null for keys that do not decode."""
+    keyed = with_key_bytes(edges.select("machine_id", "edge_id", "w3c_type"), "edge_id", "key")
+    tag = F.when(F.col("key_n") >= RELATION_MIN_BYTES, type_tag(F.col("key_b")))
+    return keyed.groupBy("w3c_type", tag.alias("relation_type")).agg(
         F.count(F.lit(1)).alias("n_edges"), F.countDistinct("machine_id").alias("n_machines"))
 
 

@@ -21,7 +21,7 @@ from tracegraph.operators.analytics import incident_hours
 from tracegraph.functions.timeparse import utc_hour
 from tracegraph.plans.jobs import DEFAULT_SINCE
 from tracegraph.plans.queries import (
-    fresh_machine_edges, vertex_dimension_upsert)
+    current_vertices, fresh_machine_edges)
 from tracegraph.sources.tables import read_incidents, table_path
 
 FEATURE_BUCKETS = 32
@@ -109,7 +109,7 @@ def flow_pattern_anomaly(spark, data_dir, since=DEFAULT_SINCE):
     prior share of those present.
     """
     edges = fresh_machine_edges(spark, data_dir, since).filter(F.col("received_at").isNotNull())
-    dim = vertex_dimension_upsert(spark, data_dir, since).select("machine_id", "id", "w3c_type")
+    dim = current_vertices(spark, data_dir, since).select("machine_id", "id", "w3c_type")
     s = dim.select("machine_id", F.col("id").alias("src"), F.col("w3c_type").alias("src_type"))
     d = dim.select("machine_id", F.col("id").alias("dst"), F.col("w3c_type").alias("dst_type"))
     typed = edges.join(s, ["machine_id", "src"], "left").join(d, ["machine_id", "dst"], "left")
@@ -139,7 +139,7 @@ def flow_pattern_anomaly(spark, data_dir, since=DEFAULT_SINCE):
 def task_behaviour_clusters(spark, data_dir, since=DEFAULT_SINCE, k: int = 8, seed: int = 7):
     """K-means clusters of tasks by the relation types and endpoint types they touch."""
     edges = fresh_machine_edges(spark, data_dir, since)
-    dim = vertex_dimension_upsert(spark, data_dir, since).select("machine_id", "id", "w3c_type")
+    dim = current_vertices(spark, data_dir, since).select("machine_id", "id", "w3c_type")
     tasks = dim.filter(F.col("w3c_type") == "task").select("machine_id", "id")
     other = dim.select("machine_id", F.col("id").alias("other"), F.col("w3c_type").alias("other_type"))
     touches = (edges.select("machine_id", F.col("src").alias("id"), F.col("dst").alias("other"),

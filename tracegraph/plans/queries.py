@@ -214,16 +214,10 @@ def attribute_key_stats(spark, data_dir, since=DEFAULT_SINCE):
 
 def edges_per_packet_stats(spark, data_dir, since=DEFAULT_SINCE):
     """Valid edges per decodable routed packet, summarised per fresh machine."""
-    job = _job(spark, data_dir, since)
-    packets = job.routed.withColumn("packet_id", F.monotonically_increasing_id())
-    decoded = decode_packets_op(packets).filter(F.col("error").isNull())
-    recs = R.records(decoded, carry=["machine_id", "packet_id"])
-    per_packet_edges = (recs.filter((F.col("kind") == "edge") & F.col("reason").isNull())
-                        .groupBy("packet_id").agg(F.count(F.lit(1)).alias("n_edges")))
-    per_packet = (decoded.select("machine_id", "packet_id")
-                  .join(per_packet_edges, "packet_id", "left")
-                  .select("machine_id", F.coalesce("n_edges", F.lit(0).cast("bigint")).alias("n_edges")))
-    return A.edges_per_packet_stats(per_packet)
+    routed = _job(spark, data_dir, since).routed
+    decoded = decode_packets_op(routed.withColumn("packet_id", F.monotonically_increasing_id()), keep_value=True)
+    recs = R.records(decoded, carry=["machine_id", "packet_id"], packet_errors=True)
+    return A.edges_per_packet_stats(recs, routed)
 
 
 def machine_activity_summary(spark, data_dir, since=DEFAULT_SINCE):
@@ -260,6 +254,14 @@ def vertex_dimension_upsert(spark, data_dir, since=DEFAULT_SINCE, store_root=Non
     return store.replace(merge_vertex_dimension(current, vertices)).select(*DIMENSION_COLUMNS)
 
 
+def current_vertices(spark, data_dir, since=DEFAULT_SINCE):
+    """The vertex dimension for reports, merged once for the session's provenance tables."""
+    tables = provenance_tables(spark, data_dir, since)
+    if tables.dimension is None:
+        tables.dimension = vertex_dimension_upsert(spark, data_dir, since)
+    return tables.dimension
+
+
 def _dimension_schema():
     from pyspark.sql import types as T
     return T.StructType([
@@ -272,11 +274,11 @@ def _dimension_schema():
 
 
 def file_catalog(spark, data_dir, since=DEFAULT_SINCE):
-    return A.file_catalog(vertex_dimension_upsert(spark, data_dir, since))
+    return A.file_catalog(current_vertices(spark, data_dir, since))
 
 
 def command_inventory(spark, data_dir, since=DEFAULT_SINCE):
-    return A.command_inventory(vertex_dimension_upsert(spark, data_dir, since))
+    return A.command_inventory(current_vertices(spark, data_dir, since))
 
 
 def duplicate_vertex_conflicts(spark, data_dir, since=DEFAULT_SINCE):
@@ -285,7 +287,7 @@ def duplicate_vertex_conflicts(spark, data_dir, since=DEFAULT_SINCE):
 
 def edge_endpoint_types(spark, data_dir, since=DEFAULT_SINCE):
     return A.edge_endpoint_types(fresh_machine_edges(spark, data_dir, since),
-                                 vertex_dimension_upsert(spark, data_dir, since))
+                                 current_vertices(spark, data_dir, since))
 
 
 # Graph reports -------------------------------------------------------------------------------
@@ -302,7 +304,7 @@ def vertex_degrees(spark, data_dir, since=DEFAULT_SINCE):
 
 def top_talker_tasks(spark, data_dir, since=DEFAULT_SINCE):
     return A.top_talker_tasks(vertex_degrees(spark, data_dir, since),
-                              vertex_dimension_upsert(spark, data_dir, since))
+                              current_vertices(spark, data_dir, since))
 
 
 def file_flows_between_tasks(spark, data_dir, since=DEFAULT_SINCE):
@@ -334,8 +336,7 @@ def object_version_span(spark, data_dir, since=DEFAULT_SINCE):
 
 
 def relation_tag_by_type(spark, data_dir, since=DEFAULT_SINCE):
-    return A.relation_tag_by_type(fresh_machine_edges(spark, data_dir, since),
-                                  relation_identities(spark, data_dir, since))
+    return A.relation_tag_by_type(fresh_machine_edges(spark, data_dir, since))
 
 
 # Routing reports -------------------------------------------------------------------------------
@@ -379,8 +380,8 @@ def approx_inflated_size_quantiles(spark, data_dir, since=DEFAULT_SINCE):
 
 
 def sample_edges(spark, data_dir, since=DEFAULT_SINCE, fraction=0.01, seed=17):
-    return fresh_machine_edges(spark, data_dir, since).sample(
-        withReplacement=False, fraction=fraction, seed=seed)
+    """A random share of the edges; the same seed always picks the same rows."""
+    return A.sample_rows(fresh_machine_edges(spark, data_dir, since), fraction, seed)
 
 
 # Incidents -------------------------------------------------------------------------------------

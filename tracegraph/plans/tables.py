@@ -14,6 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from tracegraph.plans.jobs import DEFAULT_SINCE, ProvenanceJob, read_outputs
+from tracegraph.sources.tables import read_messages, table_path
 
 _BUILT: dict[tuple, "ProvenanceTables"] = {}
 
@@ -22,6 +23,7 @@ _BUILT: dict[tuple, "ProvenanceTables"] = {}
 class ProvenanceTables:
     job: ProvenanceJob
     folder: str
+    dimension: DataFrame | None = None
 
     def _read(self, name: str) -> DataFrame:
         return read_outputs(self.job.spark, self.folder, name)
@@ -45,8 +47,9 @@ class ProvenanceTables:
 
 def provenance_tables(spark: SparkSession, data_dir: str, since: str = DEFAULT_SINCE,
                       reuse: bool = True) -> ProvenanceTables:
-    """Build (or reuse, within this session) the vertex, edge and reject tables."""
-    key = (spark.sparkContext.applicationId, data_dir.rstrip("/"), since)
+    """Build the vertex, edge and reject tables, or reuse those of this session while no message file is added or removed."""
+    files = read_messages(spark, table_path(data_dir, "messages"), spread=False).inputFiles()
+    key = (spark.sparkContext.applicationId, data_dir.rstrip("/"), since, hash(frozenset(files)))
     if reuse and key in _BUILT:
         return _BUILT[key]
     job = ProvenanceJob(spark, data_dir, since=since, mode="quarantine")
