@@ -153,6 +153,17 @@ def test_pieces_join_to_the_tokens(docs, rows, empty):
     assert packing.pack(empty, os.path.join(folder, "byte_bpe_50k.tiktoken")).count() == 0
 
 
+def test_long_runs_of_white_space_are_tokenized():
+    from tokenizers import Tokenizer
+
+    folder = os.environ["TOKENIZER_DIR"]
+    tokenizer = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
+    encoding = packing.load_encoding(os.path.join(folder, "byte_bpe_50k.tiktoken"))
+    run = " \n\t" * 400000
+    for text in (run, "a" + run, run + "b", f"a{run} b{run}\nc ", f"a{run}<|endoftext|>{run}d"):
+        assert packing.token_ids(encoding, text) == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_fingerprints_compare_with_the_next_document(docs, rows, empty):
     order = sorted(rows, reverse=True)
     expected = {}

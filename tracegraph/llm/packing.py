@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 
 import numpy as np
 import pyarrow as pa
@@ -14,9 +15,13 @@ from tracegraph.llm.words import slices
 
 MOST_TOKENS = 2048
 END_ID = 1
-SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s++$|\s+(?!\S)|\s+"
 END_OF_TEXT = ("<|endoftext|>", 50256)
 
+# Runs of white space from this length on are cut before their last character,
+# where tokens end anyway: the encoder's pattern runs out of stack on longer ones.
+LONG_SPACE = re.compile(r"[^\S\x1c-\x1f]{100000,}")
+
 
 def load_encoding(rank_file: str):
     """The byte-level BPE of a rank file: one base64 token and its id per line."""
@@ -27,6 +32,17 @@ def load_encoding(rank_file: str):
     return tiktoken.Encoding("byte-bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=dict([END_OF_TEXT]))
 
 
+def token_ids(encoding, text: str) -> list[int]:
+    """Token ids of a whole text, however long its runs of white space are."""
+    try:
+        return encoding.encode(text, allowed_special="all")
+    except ValueError:
+        cuts = [run.end() - 1 for run in LONG_SPACE.finditer(text)
+                if run.end() < len(text) and not text.startswith(END_OF_TEXT[0], run.end())]
+        parts = zip([0, *cuts], [*cuts, len(text)])
+        return [i for start, end in parts for i in encoding.encode(text[start:end], allowed_special="all")]
+
+
 def piece_lengths(n: int, most: int) -> list[int]:
     """Powers of two that add up to n, the largest first, none above ``most`` (a power of two)."""
     return [most] * (n // most) + [1 << bit for bit in range(most.bit_length() - 2, -1, -1) if n % most >> bit & 1]
@@ -38,7 +54,7 @@ def _piece_batches(rank_file: str, most: int, end_id: int):
         for batch in slices(batches, "text"):
             out = {"doc_id": [], "start": [], "length": [], "token_ids": [], "doc_tokens": []}
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
-                ids = encoding.encode(text or "", allowed_special="all")
+                ids = token_ids(encoding, text or "")
                 ids.append(end_id)
                 data, start = np.array(ids, "<u4").tobytes(), 0
                 for length in piece_lengths(len(ids), most):
