@@ -20,6 +20,8 @@ DEFAULT_CONF = {
     # Packets inflate to a few MiB at most; small Arrow batches bound the
     # memory one Python worker needs.
     "spark.sql.execution.arrow.maxRecordsPerBatch": "256",
+    # Iterative jobs checkpoint every round; drop the files of rounds that nothing refers to.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
