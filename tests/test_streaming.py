@@ -158,11 +158,16 @@ def test_registry_merge_is_idempotent(spark, scratch):
     a = sorted(tuple(r) for r in first.collect())
     again = sorted(tuple(r) for r in Q.registry_merge(spark, folder, store_root=f"{scratch}/reg").collect())
     assert a == again
-    stored = {r["machine_id"]: r for r in
-              pq.read_table(f"{folder}/registry.parquet").to_pylist()}
-    for r in first.collect():
-        if r["machine_id"] in stored and r["status"] != "active":
-            assert r["status"] == stored[r["machine_id"]]["status"]
+    expected = {r["machine_id"]: tuple(r[c] and r[c].replace(tzinfo=None) for c in ("first_seen", "last_seen"))
+                + (r["last_boot_id"], r["status"]) for r in pq.read_table(f"{folder}/registry.parquet").to_pylist()}
+    known = set(expected)
+    for p in Oracle(folder).parsed:
+        if p["error"] is None:
+            at = p["announced_at"].replace(tzinfo=None)
+            low, high, boot, _ = expected.get(p["machine_id"], (None, None, None, None))
+            expected[p["machine_id"]] = (min(low or at, at), max(high or at, at), boot, "active")
+    assert {r[0]: r[1:] for r in a} == expected
+    assert known < set(expected)
 
 
 
