@@ -75,6 +75,24 @@ def test_near_duplicates_match_all_pairs(docs, rows, empty):
     assert near_duplicates.near_duplicates(empty).count() == 0
 
 
+def variant(rng, words, changes):
+    """The words with some of them replaced, at least five apart: each change takes five shingles."""
+    words = list(words)
+    for k in rng.sample(range(2, len(words) - 2, 5), changes):
+        words[k] = f"new{rng.randrange(10 ** 9)}"
+    return words
+
+
+def test_near_duplicates_among_texts_of_one_template(spark):
+    # Made-up pages of one template, 0.80 to 0.85 alike; only the last two are more alike.
+    rng = random.Random(8)
+    template = [f"w{k}" for k in range(900)]
+    pages = [variant(rng, template, changes) for changes in [12] * 79 + [7, 7]]
+    frame = spark.createDataFrame([(i, " ".join(words)) for i, words in enumerate(pages)], "doc_id bigint, text string")
+    found = {r.doc_id: r.component_id for r in near_duplicates.near_duplicates(frame).collect()}
+    assert found == {i: min(i, 79) for i in range(81)}
+
+
 @pytest.mark.parametrize("chunk_chars", [37, exact_duplicates.CHUNK_CHARS])
 def test_exact_duplicates_match_grouping(docs, rows, empty, chunk_chars):
     groups = collections.defaultdict(list)

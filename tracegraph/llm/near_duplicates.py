@@ -54,6 +54,23 @@ def _confirmed(candidates: DataFrame, sets: DataFrame, percent: int) -> DataFram
             .filter(100 * shared >= percent * (total - shared)).select("a", "b"))
 
 
+def _open_pairs(placed: DataFrame) -> DataFrame:
+    """Every pair (a, b) of nodes that share a bucket of ``placed`` (bucket, node, component) but no component.
+
+    Only nodes outside a bucket's largest component are paired with the other
+    members, so a large group of linked nodes is not paired with itself.
+    """
+    sizes = placed.groupBy("bucket", "component").agg(F.count(F.lit(1)).alias("n"))
+    largest = (sizes.groupBy("bucket").agg(F.max(F.struct("n", "component")).alias("largest"), F.count(F.lit(1)).alias("components"))
+               .filter("components > 1").select("bucket", F.col("largest.component").alias("home")))
+    members = cut(placed.join(largest, "bucket"))
+    outside = (members.filter(F.col("component") != F.col("home"))
+               .select("bucket", F.col("node").alias("other"), F.col("component").alias("other_component")))
+    return (members.join(outside, "bucket").filter(F.col("component") != F.col("other_component"))
+            .filter((F.col("component") == F.col("home")) | (F.col("node") < F.col("other")))
+            .select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct())
+
+
 def near_duplicates(docs: DataFrame, percent: int = SIMILARITY_PERCENT) -> DataFrame:
     """Group ``docs`` (doc_id, text) whose five-word shingle sets have a Jaccard similarity of ``percent`` or more.
 
@@ -66,7 +83,9 @@ def near_duplicates(docs: DataFrame, percent: int = SIMILARITY_PERCENT) -> DataF
     member, so candidates grow with the members and not with their pairs.
     Every candidate is confirmed on the full sets. In the first round the
     smallest doc_id is the centre; further rounds draw other centres in
-    buckets that still hold several components, until a round finds no link.
+    buckets that still hold several components. Once a round finds no link,
+    all pairs that still share a bucket but no component are compared, so two
+    nodes of one bucket are never left apart unseen.
 
     A null or empty text, or one of white space only, has no shingles and is
     linked with nothing. Repeated rows share a doc_id and so a component.
@@ -88,7 +107,8 @@ def near_duplicates(docs: DataFrame, percent: int = SIMILARITY_PERCENT) -> DataF
 
     links = labels = None
     turn = 0
-    while True:
+    settled = False
+    while not settled:
         if labels is None:
             placed = members.withColumn("component", F.col("node"))
         else:
@@ -104,7 +124,10 @@ def near_duplicates(docs: DataFrame, percent: int = SIMILARITY_PERCENT) -> DataF
                       .select("a", F.col("node").alias("b")).distinct())
         found = cut(_confirmed(candidates, sets, percent))
         if found.isEmpty():
-            break
+            settled = True
+            found = cut(_confirmed(_open_pairs(placed), sets, percent))
+            if found.isEmpty():
+                break
         links = found if links is None else links.unionByName(found)
         labels = component_labels(links)
         turn += 1
