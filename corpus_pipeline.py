@@ -21,6 +21,10 @@ from tracegraph.llm import exact_duplicates, mixing, near_duplicates, packing, t
 from tracegraph.session import scratch_path
 
 
+# Texts whose shingle sets are this alike count as near duplicates.
+NEAR_PERCENT = 80
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that a model of the labels table does not find toxic. A null text counts as empty."""
     labels = spark.read.parquet(f"{data_dir}/labels.parquet")
@@ -38,7 +42,7 @@ def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The document with the smallest doc_id of each group of near duplicates."""
-    kept = near_duplicates.near_duplicates(docs).filter("kept").select("doc_id").distinct()
+    kept = near_duplicates.near_duplicates(docs, NEAR_PERCENT).filter("kept").select("doc_id").distinct()
     return docs.join(kept, "doc_id", "left_semi").select(*docs.columns)
 
 
