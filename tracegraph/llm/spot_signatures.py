@@ -20,6 +20,9 @@ COMMON_WORDS = (
 _COMMON = "|".join(f"{first}(?:{'|'.join(sorted({w[1:] for w in COMMON_WORDS if w[0] == first}, reverse=True))})"
                    for first in sorted({w[0] for w in COMMON_WORDS}))
 
+# What may surround a common word: anything but letters, their marks, digits and space.
+_SYMBOLS = r"[^\p{L}\p{M}\p{N} ]*"
+
 _SPACE = r"[\x20\x09-\x0D]+"
 
 
@@ -27,15 +30,18 @@ def signatures(text: F.Column) -> F.Column:
     """Distinct hashes of a text's spot signatures, sorted.
 
     A run of common words marks the content word after it. Each marked word
-    and the next content word, common words left out, make one signature. A
-    text without any signature gets one from its whole word sequence, and a
-    text without words gets none.
+    and the next content word, common words left out, make one signature.
+    Symbols around a common word do not hide it. In a text without any marked
+    word each pair of neighbouring words is a signature, so an edit changes
+    only the pairs it touches. A single word is its own signature, and a text
+    without words has none.
     """
     words = F.trim(F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), _SPACE, " "))
     # Each common word, with the space before it, becomes one mark.
-    marked = F.regexp_replace(F.concat(F.lit(" "), words, F.lit(" ")), f" (?:{_COMMON})[.,;:!?]*(?= )", "\u0001")
+    marked = F.regexp_replace(F.concat(F.lit(" "), words, F.lit(" ")), f" {_SYMBOLS}(?:{_COMMON}){_SYMBOLS}(?= )", "\u0001")
     chains = F.regexp_extract_all(marked, F.lit("\u0001 (?=([^ \u0001]+\u0001*(?: [^ \u0001]+)?))"), F.lit(1))
-    chains = F.when(F.size(chains) > 0, chains).when(words != "", F.array(words)).otherwise(F.array().cast("array<string>"))
+    pairs = F.regexp_extract_all(F.concat(F.lit(" "), words), F.lit(" (?=([^ ]+ [^ ]+))"), F.lit(1))
+    chains = F.when(F.size(chains) > 0, chains).when(words.contains(" "), pairs).when(words != "", F.array(words)).otherwise(F.array().cast("array<string>"))
     return F.array_sort(F.array_distinct(F.transform(chains, lambda x: F.hash(F.translate(x, "\u0001", "")))))
 
 
