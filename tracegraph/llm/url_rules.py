@@ -46,6 +46,23 @@ def address(url: F.Column) -> F.Column:
     return F.when(url.contains("://"), F.concat(host_of(url), F.regexp_replace(rest, r"(?:/?[?&]?|/index\.html?)$", "")))
 
 
+def resolved(target: F.Column, scheme: F.Column, host: F.Column, path: F.Column) -> F.Column:
+    """The absolute form of a link target on the page scheme://host + path; null for schemes without ://, such as mailto:."""
+    site = F.concat(scheme, F.lit("://"), host)
+    own, rest = F.regexp_extract(target, r"(?s)^([^?#]*)", 1), F.regexp_extract(target, r"(?s)^[^?#]*(.*)$", 1)
+    folder = F.when(own.startswith("/"), "").when(path == "", "/").otherwise(F.regexp_extract(path, r"(?s)^(.*/)", 1))
+    # A final . or .. names a folder.
+    steps = F.split(F.regexp_replace(F.concat(folder, own), r"(/\.\.?)$", "$1/"), "/")
+    kept = F.aggregate(F.slice(steps, 2, F.size(steps)), F.array().cast("array<string>"), lambda done, step:
+                       F.when(step == "..", F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(0))))
+                       .when(step == ".", done).otherwise(F.concat(done, F.array(step))))
+    return (F.when(target.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*://"), target)
+            .when(target.startswith("//"), F.concat(scheme, F.lit(":"), target))
+            .when(target.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*:"), None)
+            .when(own == "", F.concat(site, path, rest))
+            .otherwise(F.concat(site, F.lit("/"), F.array_join(kept, "/"), rest)))
+
+
 def match_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
     """The longest rule for each of ``urls`` (host, path): host, path, rule, verdict; no row where none fits.
 
@@ -88,11 +105,9 @@ def judge_urls(pages: DataFrame, rules: DataFrame) -> DataFrame:
                          host_of(url).alias("host"), path_of(url).alias("path"), address(url).alias("address"))
     found = F.array(*[F.regexp_extract("html", p, 1) for p in (_CANONICAL, _REFRESH)])
     scheme = F.regexp_extract("url", r"(?s)^(.*?)://", 1)
-    target = (F.when(F.col("target").startswith("//"), F.concat(scheme, F.lit(":"), "target"))
-              .when(F.col("target").startswith("/"), F.concat(scheme, F.lit("://"), "host", "target"))
-              .otherwise(F.col("target")))
+    target = resolved(F.col("target"), scheme, F.col("host"), F.col("path"))
     links = cut(pages.filter(F.col("address").isNotNull() & F.col("html").rlike(r"(?i)canonical|http-equiv"))
-                .select("url", "host", "address", F.explode(found).alias("target")).filter("target <> ''")
+                .select("url", "host", "path", "address", F.explode(found).alias("target")).filter("target <> ''")
                 .select("url", "address", target.alias("target")).filter(F.col("target").contains("://")).distinct())
     ends = links.select(F.col("address").alias("a"), address(F.col("target")).alias("b")).distinct()
     groups = component_labels(ends)
