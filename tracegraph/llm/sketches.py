@@ -6,23 +6,25 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 from tracegraph.llm.words import mix, span_hashes, split_words
 
 SHINGLE_WORDS = 5
 
 
-def shingle_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct hashes of the five-word shingles of each text, sorted within the text, and the texts' n + 1 offsets.
+def shingle_sets(texts: pa.Array, shingle_words: int = SHINGLE_WORDS) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct hashes of the shingles of each text, sorted within the text, and the texts' n + 1 offsets.
 
-    Words are compared with A-Z folded to a-z. A text of one to four words has
-    its whole word sequence as its only shingle; one without words has none.
+    Words are compared with A-Z folded to a-z. A text with fewer words than a
+    shingle has its whole word sequence as its only one; one without words has none.
     """
     words = split_words(texts)
     counts = np.diff(words.bounds)
-    sizes = np.where(counts >= SHINGLE_WORDS, counts - SHINGLE_WORDS + 1, np.minimum(counts, 1))
+    sizes = np.where(counts >= shingle_words, counts - shingle_words + 1, np.minimum(counts, 1))
     firsts = np.repeat(words.bounds[:-1] - (np.cumsum(sizes) - sizes), sizes) + np.arange(sizes.sum())
-    width = np.repeat(np.minimum(counts, SHINGLE_WORDS), sizes)
+    width = np.repeat(np.minimum(counts, shingle_words), sizes)
     hashes = span_hashes(words.hashes(lower=True), firsts, firsts + width)
     owner = np.repeat(np.arange(len(counts)), sizes)
     order = np.lexsort((hashes, owner))
@@ -84,3 +86,31 @@ def band_keys(sketches: np.ndarray, rows_per_band: int) -> np.ndarray:
     for i in range(rows_per_band):
         keys = mix(keys * np.uint64(0x9E3779B97F4A7C15) + bands[:, :, i] + np.uint64(i + 1))
     return mix(keys + np.arange(bands.shape[1], dtype=np.uint64) * np.uint64(0xD1B54A32D192ED03))
+
+
+PARITY_WORDS = 4
+
+
+def set_sums(hashes: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Two 64-bit sums over each set, which identify it whatever the order of its elements."""
+    sums = [np.concatenate([[np.uint64(0)], np.cumsum(mix(hashes + np.uint64(salt)))]) for salt in (1, 2)]
+    return tuple((s[offsets[1:]] - s[offsets[:-1]]).view(np.int64) for s in sums)
+
+
+def parities(hashes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """For each set, whether the number of its elements in each of 256 bins is odd, as PARITY_WORDS integers.
+
+    Two sets differ in at least as many elements as their parities in bits.
+    """
+    n = len(offsets) - 1
+    owner = np.repeat(np.arange(n), np.diff(offsets))
+    odd = np.bincount(owner * 64 * PARITY_WORDS + (hashes & np.uint64(64 * PARITY_WORDS - 1)).astype(np.int64), minlength=n * 64 * PARITY_WORDS) & 1
+    return np.packbits(odd.astype(np.uint8).reshape(n, -1), axis=1).view(np.int64)
+
+
+def may_reach(percent: int, a: str, b: str) -> Column:
+    """False only if the sets of rows ``a`` and ``b`` (n_shingles, parity) are surely less alike than ``percent``."""
+    n_a, n_b = F.col(f"{a}.n_shingles"), F.col(f"{b}.n_shingles")
+    differing = sum((F.bit_count(F.col(f"{a}.parity.p{i}").bitwiseXOR(F.col(f"{b}.parity.p{i}"))) for i in range(PARITY_WORDS)), F.lit(0))
+    return ((100 * F.least(n_a, n_b) >= percent * F.greatest(n_a, n_b))
+            & ((100 + percent) * differing <= (100 - percent) * (n_a + n_b)))
