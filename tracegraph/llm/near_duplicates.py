@@ -7,8 +7,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tracegraph.llm.sketches import band_keys, one_permutation_sketches, shingle_sets
-from tracegraph.llm.words import mix, slices
+from tracegraph.llm.sketches import PARITY_WORDS, band_keys, may_reach, one_permutation_sketches, parities, set_sums, shingle_sets
+from tracegraph.llm.words import slices
 from tracegraph.operators.components import component_labels, cut
 
 BINS = 512
@@ -25,14 +25,13 @@ def _sketch_batches(batches):
         if some.any():
             keys[some] = band_keys(one_permutation_sketches(hashes, np.append(offsets[:-1][some], offsets[-1]), BINS),
                                    ROWS_PER_BAND)
-        # Sums over the distinct shingles identify the set, whatever their order.
-        sums = [np.concatenate([[np.uint64(0)], np.cumsum(mix(hashes + np.uint64(salt)))]) for salt in (1, 2)]
-        ends = [(s[offsets[1:]] - s[offsets[:-1]]).view(np.int64) for s in sums]
+        odd = parities(hashes, offsets)
         bands = pa.FixedSizeListArray.from_arrays(pa.array(keys.ravel().view(np.int64)), keys.shape[1])
         yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), pa.array(sizes), pa.array(ends[0]), pa.array(ends[1]),
+            [batch.column("doc_id"), pa.array(sizes), *map(pa.array, set_sums(hashes, offsets)),
+             pa.StructArray.from_arrays([pa.array(odd[:, i]) for i in range(PARITY_WORDS)], names=[f"p{i}" for i in range(PARITY_WORDS)]),
              bands.cast(pa.list_(pa.int64()))],
-            names=["doc_id", "n_shingles", "set_a", "set_b", "bands"])
+            names=["doc_id", "n_shingles", "set_a", "set_b", "parity", "bands"])
 
 
 def _set_batches(batches):
@@ -54,21 +53,23 @@ def _confirmed(candidates: DataFrame, sets: DataFrame, percent: int) -> DataFram
             .filter(100 * shared >= percent * (total - shared)).select("a", "b"))
 
 
-def _open_pairs(placed: DataFrame) -> DataFrame:
-    """Every pair (a, b) of nodes that share a bucket of ``placed`` (bucket, node, component) but no component.
+def _open_pairs(placed: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) of nodes that share a bucket of ``placed`` (bucket, node, component) but no component and may be alike.
 
-    Only nodes outside a bucket's largest component are paired with the other
-    members, so a large group of linked nodes is not paired with itself.
+    Sizes and parities of the sets are compared within the join, so nodes that
+    only share a template are not paired. Only nodes outside a bucket's largest
+    component meet the other members, so a large group of linked nodes is not
+    joined with itself.
     """
     sizes = placed.groupBy("bucket", "component").agg(F.count(F.lit(1)).alias("n"))
     largest = (sizes.groupBy("bucket").agg(F.max(F.struct("n", "component")).alias("largest"), F.count(F.lit(1)).alias("components"))
                .filter("components > 1").select("bucket", F.col("largest.component").alias("home")))
-    members = cut(placed.join(largest, "bucket"))
-    outside = (members.filter(F.col("component") != F.col("home"))
-               .select("bucket", F.col("node").alias("other"), F.col("component").alias("other_component")))
-    return (members.join(outside, "bucket").filter(F.col("component") != F.col("other_component"))
-            .filter((F.col("component") == F.col("home")) | (F.col("node") < F.col("other")))
-            .select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct())
+    members = cut(placed.join(largest, "bucket").join(nodes.select("node", "n_shingles", "parity"), "node"))
+    a, b = members.alias("a"), members.filter(F.col("component") != F.col("home")).alias("b")
+    apart = ((F.col("a.bucket") == F.col("b.bucket")) & (F.col("a.component") != F.col("b.component"))
+             & ((F.col("a.component") == F.col("a.home")) | (F.col("a.node") < F.col("b.node"))))
+    return (a.join(b, apart & may_reach(percent, "a", "b"))
+            .select(F.least("a.node", "b.node").alias("a"), F.greatest("a.node", "b.node").alias("b")).distinct())
 
 
 def near_duplicates(docs: DataFrame, percent: int = SIMILARITY_PERCENT) -> DataFrame:
@@ -84,8 +85,9 @@ def near_duplicates(docs: DataFrame, percent: int = SIMILARITY_PERCENT) -> DataF
     Every candidate is confirmed on the full sets. In the first round the
     smallest doc_id is the centre; further rounds draw other centres in
     buckets that still hold several components. Once a round finds no link,
-    all pairs that still share a bucket but no component are compared, so two
-    nodes of one bucket are never left apart unseen.
+    all pairs that still share a bucket but no component are compared, unless
+    sizes or parities show that they differ too much. So two nodes of one
+    bucket are never left apart unseen.
 
     A null or empty text, or one of white space only, has no shingles and is
     linked with nothing. Repeated rows share a doc_id and so a component.
@@ -94,10 +96,11 @@ def near_duplicates(docs: DataFrame, percent: int = SIMILARITY_PERCENT) -> DataF
     """
     docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
     sketches = cut(docs.mapInArrow(
-        _sketch_batches, "doc_id bigint, n_shingles bigint, set_a bigint, set_b bigint, bands array<bigint>"))
+        _sketch_batches, "doc_id bigint, n_shingles bigint, set_a bigint, set_b bigint, "
+        f"parity struct<{', '.join(f'p{i}: bigint' for i in range(PARITY_WORDS))}>, bands array<bigint>"))
     nodes = cut(sketches.filter("n_shingles > 0 and doc_id is not null").groupBy("set_a", "set_b")
-                .agg(F.min(F.struct("doc_id", "bands")).alias("least"))
-                .select("set_a", "set_b", F.col("least.doc_id").alias("node"), F.col("least.bands").alias("bands")))
+                .agg(F.min(F.struct("doc_id", "n_shingles", "parity", "bands")).alias("least"))
+                .select("set_a", "set_b", F.col("least.doc_id").alias("node"), "least.n_shingles", "least.parity", "least.bands"))
     banded = nodes.select("node", F.explode("bands").alias("bucket"))
     shared = banded.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("bucket")
     members = cut(banded.join(shared, "bucket"))
@@ -125,7 +128,7 @@ def near_duplicates(docs: DataFrame, percent: int = SIMILARITY_PERCENT) -> DataF
         found = cut(_confirmed(candidates, sets, percent))
         if found.isEmpty():
             settled = True
-            found = cut(_confirmed(_open_pairs(placed), sets, percent))
+            found = cut(_confirmed(_open_pairs(placed, nodes, percent), sets, percent))
             if found.isEmpty():
                 break
         links = found if links is None else links.unionByName(found)

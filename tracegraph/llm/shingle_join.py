@@ -24,6 +24,9 @@ SIMILARITY_PERCENT = 90
 MOST_MATCHES = 8
 COMPARISON_COST = 20
 
+# Rows of texts to read that are sent to every task; more are joined by a shuffle.
+BROADCAST_ROWS = 1_000_000
+
 # Frequencies are counted per cell of a hash of the shingle, in so many blocks of so many cells.
 BLOCKS, BLOCK_CELLS = 64, 1 << 14
 _CELL_BITS = (BLOCKS * BLOCK_CELLS).bit_length() - 1
@@ -115,12 +118,20 @@ def _set_batches(batches):
                 names=["set_a", "set_b", "shingles"])
 
 
-def _confirmed(candidates: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The candidates (a, b) whose full sets reach the similarity."""
+def _confirmed(candidates: DataFrame, docs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+    """The candidates (a, b) whose full sets reach the similarity. Only their texts are read as a whole."""
+    candidates = cut(candidates)
+    ends = candidates.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    wanted = cut(nodes.join(ends, "node").select("node", "set_a", "set_b", F.struct("doc_id").alias("row")))
+    rows = wanted.select("row").distinct()
+    if wanted.count() <= BROADCAST_ROWS:
+        rows = F.broadcast(rows)
+    sets = cut(docs.withColumn("row", F.struct("doc_id")).join(rows, "row", "left_semi").select("text")
+               .mapInArrow(_set_batches, "set_a bigint, set_b bigint, shingles array<bigint>")
+               .join(wanted, ["set_a", "set_b"]).select("node", "shingles").dropDuplicates(["node"]))
     for end in "ab":
         candidates = candidates.join(sets.select(F.col("node").alias(end), F.col("shingles").alias(f"set_{end}")), end)
-    shared = F.size(F.array_intersect("set_a", "set_b"))
-    return (candidates.withColumn("shared", shared)
+    return (candidates.withColumn("shared", F.size(F.array_intersect("set_a", "set_b")))
             .filter(100 * F.col("shared") >= percent * (F.size("set_a") + F.size("set_b") - F.col("shared"))).select("a", "b"))
 
 
@@ -182,18 +193,13 @@ def similar_texts(docs: DataFrame, percent: int = SIMILARITY_PERCENT) -> DataFra
     shared = spread.groupBy("element").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("element")
     met = cut(spread.join(shared, "element").select("element", "node", F.greatest(F.lit(1), F.col("at") - F.col("base") + 2).alias("level")))
     own = met.groupBy("node").agg(F.count(F.lit(1)).alias("met"))
-    traits = nodes.join(own, "node").select("node", "doc_id", "set_a", "set_b", "n_shingles", "matches", "parity", (F.size("prefix") - F.col("met")).alias("own"))
-    postings = cut(met.join(traits.drop("doc_id", "set_a", "set_b"), "node"))
-
-    wanted = traits.select(F.struct("doc_id").alias("row")).distinct()
-    sets = cut(docs.withColumn("row", F.struct("doc_id")).join(wanted, "row", "left_semi").select("text")
-               .mapInArrow(_set_batches, "set_a bigint, set_b bigint, shingles array<bigint>").dropDuplicates(["set_a", "set_b"])
-               .join(traits.select("set_a", "set_b", "node"), ["set_a", "set_b"]).select("node", "shingles"))
+    traits = nodes.join(own, "node").select("node", "n_shingles", "matches", "parity", (F.size("prefix") - F.col("met")).alias("own"))
+    postings = cut(met.join(traits, "node"))
 
     links = labels = None
     stages = [_from_centres, _multi_matches]
     while stages:
-        found = cut(_confirmed(stages[0](_placed(postings, labels), percent), sets, percent))
+        found = cut(_confirmed(stages[0](_placed(postings, labels), percent), docs, nodes, percent))
         if found.isEmpty() or stages[0] is _multi_matches:
             stages.pop(0)
         links = found if links is None else links.unionByName(found)
