@@ -8,6 +8,7 @@ checks that the text is exactly one JSON object.
 from __future__ import annotations
 
 import json
+import re
 import zlib
 
 import pandas as pd
@@ -38,6 +39,49 @@ def _reject_constant(name: str):
     raise ValueError(f"not JSON: {name}")
 
 
+_TOKEN = re.compile(r'"(?:[^"\\\x00-\x1f]|\\(?:["\\/bfnrt]|u[0-9a-fA-F]{4}))*+"|-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?'
+                    r"|true|false|null|[\[\]{},:]|[ \t\n\r]++")
+
+
+def json_tokens(text: str):
+    """The tokens of a JSON text but for white space; ValueError at anything else."""
+    at = 0
+    while at < len(text):
+        found = _TOKEN.match(text, at)
+        if found is None:
+            raise ValueError(f"not JSON at {at}")
+        at = found.end()
+        if found[0][0] not in " \t\n\r":
+            yield found[0]
+
+
+def _check_nested(text: str) -> None:
+    """Raise ValueError unless ``text`` is one JSON object, however deeply nested."""
+    closers: list[str] = []
+    # What may come next: a value, a key, the colon after a key, or what follows a value.
+    wanted, may_close = "value", False
+    for token in json_tokens(text):
+        first = token[0]
+        if first in "}]" and closers and closers[-1] == first and (may_close or wanted == "next"):
+            closers.pop()
+            wanted, may_close = "next", False
+        elif wanted == "value" and first in "{[" and (closers or (first == "{" and not may_close)):
+            closers.append("}" if first == "{" else "]")
+            wanted, may_close = ("key" if first == "{" else "value"), True
+        elif wanted == "value" and first not in "}],:" and closers:
+            wanted, may_close = "next", False
+        elif wanted == "key" and first == '"':
+            wanted, may_close = ":", False
+        elif wanted == first == ":":
+            wanted = "value"
+        elif wanted == "next" and first == "," and closers:
+            wanted = "key" if closers[-1] == "}" else "value"
+        else:
+            raise ValueError(f"unexpected {token[:20]}")
+    if closers or wanted != "next":
+        raise ValueError("incomplete")
+
+
 def inflate_document(data: bytes | None, limit: int = MAX_INFLATED_BYTES):
     """Return ``(text, error)`` for the decoded bytes of one packet."""
     if data is None:
@@ -53,13 +97,77 @@ def inflate_document(data: bytes | None, limit: int = MAX_INFLATED_BYTES):
         return None, "bad_zlib"
     text = out.decode("utf-8", "replace")
     try:
-        parsed = json.loads(text, parse_constant=_reject_constant)
-    except (ValueError, RecursionError):
-        return None, "bad_json"
-    if not isinstance(parsed, dict):
-        return None, "bad_json"
-    return text, None
-
+        try:
+            # Numbers stay text: their value doesn't matter here, and long ones take long to convert.
+            is_object = isinstance(json.loads(text, parse_int=str, parse_float=str, parse_constant=_reject_constant), dict)
+        except RecursionError:
+            _check_nested(text)
+            is_object = True
+    except ValueError:
+        is_object = False
+    return (text, None) if is_object else (None, "bad_json")
+
+
+# Within these sizes Spark reads any number and any nesting.
+LONGEST_NUMBER = 900
+DEEPEST_NESTING = 400
+
+# Documents nest sections, records and attributes, whose values lie at this depth.
+_ATTRIBUTE_DEPTH = 3
+
+
+def _short_number(token: str) -> str:
+    """A number that Spark can read: integers with all digits, as text; others rounded to double precision."""
+    if len(token) <= LONGEST_NUMBER:
+        return token
+    return f'"{token}"' if token.lstrip("-").isdigit() else json.dumps(max(-1.7976931348623157e308, min(1.7976931348623157e308, float(token))))
+
+
+def within_limits(text: str) -> str:
+    """A valid document as Spark can read it, with extreme attribute values replaced by their JSON text.
+
+    An extreme value holds a number or nesting beyond the limits. Under a
+    ``prov:`` key, where only strings are valid, it becomes 0.
+    """
+    out: list[str] = []
+    value: list[str] = []
+    depth = deepest = 0
+    key = last = ""
+    extreme = False
+    for token in json_tokens(text):
+        inside = depth > _ATTRIBUTE_DEPTH
+        if token in ("{", "["):
+            depth += 1
+            deepest = max(deepest, depth)
+        elif token in ("}", "]"):
+            depth -= 1
+        elif token == ":" and depth == _ATTRIBUTE_DEPTH:
+            key = last
+        elif token[0] in "-0123456789" and len(token) > LONGEST_NUMBER:
+            extreme = True
+        last = token
+        if inside or depth > _ATTRIBUTE_DEPTH:
+            value.append(token)
+            if depth > _ATTRIBUTE_DEPTH:
+                continue
+            token = "".join(value)
+            if extreme or deepest > DEEPEST_NESTING:
+                token = "0" if key.startswith('"prov:') else json.dumps(token, ensure_ascii=False)
+            value, deepest = [], 0
+        elif extreme:
+            token = "0" if key.startswith('"prov:') and depth == _ATTRIBUTE_DEPTH else _short_number(token)
+        extreme = False
+        out.append(token)
+    return "".join(out)
+
+
+@F.pandas_udf(T.StringType())
+def _within_limits_batch(texts: pd.Series) -> pd.Series:
+    return texts.map(within_limits, na_action="ignore")
+
+
+# For the few documents that Spark cannot read as they are; every other row passes a null.
+within_limits_udf = _within_limits_batch.asNondeterministic()
 
 PACKET_TYPE = T.StructType([T.StructField("doc", T.StringType()),
                             T.StructField("error", T.StringType())])

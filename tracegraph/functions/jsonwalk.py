@@ -16,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tracegraph.functions.codec import within_limits_udf
+
 TEXT_MAP = "map<string,string>"
 
 VERTEX_SECTIONS = ["entity", "activity"]
@@ -54,6 +56,20 @@ def unmarked(value: Column) -> Column:
     return F.when(F.startswith(value, F.lit(STRING_MARK)), F.substring(value, 2, 2**31 - 1)).otherwise(value)
 
 
+def readable(df: DataFrame, text_col: str) -> DataFrame:
+    """Replace documents in ``text_col`` that hold numbers or nesting beyond Spark's limits by ones that it can read.
+
+    The documents must be valid JSON objects. ``text_col`` is parsed for this,
+    and the parse is kept as ``<text_col>__entries`` for ``with_entries``.
+    """
+    parsed = f"{text_col}__entries"
+    df = df.withColumn(parsed, raw_entries(F.col(text_col)))
+    short = f"{text_col}__short"
+    df = df.withColumn(short, within_limits_udf(F.when(F.col(parsed).isNull(), F.col(text_col))))
+    return (df.withColumn(parsed, F.coalesce(parsed, raw_entries(F.col(short))))
+            .withColumn(text_col, F.coalesce(short, text_col)).drop(short))
+
+
 def with_entries(df: DataFrame, text_col: str, out_col: str, mark_strings: bool = False) -> DataFrame:
     """Add ``out_col``: the entries of ``text_col`` with repeated keys collapsed.
 
@@ -62,8 +78,8 @@ def with_entries(df: DataFrame, text_col: str, out_col: str, mark_strings: bool
     ``mark_strings``, strings that could pass for an object start with
     ``STRING_MARK``, so parsing them as an object gives null.
     """
-    raw_col = f"{out_col}__raw"
-    staged = df.withColumn(raw_col, raw_entries(F.col(text_col)))
+    raw_col, parsed = f"{out_col}__raw", f"{text_col}__entries"
+    staged = df.withColumnRenamed(parsed, raw_col) if parsed in df.columns else df.withColumn(raw_col, raw_entries(F.col(text_col)))
     if mark_strings:
         marked = F.zip_with(F.col(raw_col), tagged_entries(F.col(text_col)), lambda entry, tagged: F.struct(
             entry["key"].alias("key"),
@@ -75,11 +91,19 @@ def with_entries(df: DataFrame, text_col: str, out_col: str, mark_strings: bool
 
 
 def last_wins(raw: Column) -> Column:
-    """Keep only the last occurrence of each key, at that occurrence's position."""
+    """Keep only the last occurrence of each key, at that occurrence's position.
+
+    Entries with a repeated key are sorted by key and position; the last of a
+    key is the one before another key. No lambda refers to the whole array,
+    because the optimizer may copy its definition there and run it per entry.
+    """
     keys = F.transform(raw, lambda e: e["key"])
-    deduped = F.filter(raw, lambda e, i: ~F.exists(
-        F.slice(raw, i + 2, F.size(raw)), lambda later: later["key"] == e["key"]))
-    return F.when(F.size(F.array_distinct(keys)) == F.size(raw), raw).otherwise(deduped)
+    placed = F.array_sort(F.transform(raw, lambda e, i: F.struct(e["key"].alias("key"), i.alias("at"), e["value"].alias("value"))))
+    pairs = F.zip_with(placed, F.slice(placed, 2, F.size(raw)), lambda e, following: F.struct(
+        e["at"].alias("at"), e["key"].alias("key"), e["value"].alias("value"), (following["key"] == e["key"]).alias("repeated")))
+    lasts = F.array_sort(F.filter(pairs, lambda e: ~F.coalesce(e["repeated"], F.lit(False))))
+    return F.when(F.size(F.array_distinct(keys)) == F.size(raw), raw).otherwise(
+        F.transform(lasts, lambda e: F.struct(e["key"].alias("key"), e["value"].alias("value"))))
 
 
 def value_of(ents: Column, key) -> Column:

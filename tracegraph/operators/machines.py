@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tracegraph.functions.jsonwalk import raw_entries, value_of, with_entries
+from tracegraph.functions.jsonwalk import raw_entries, readable, value_of, with_entries
 from tracegraph.functions.staging import materialize
 from tracegraph.functions.timeparse import parse_announcement_date
 
@@ -36,7 +36,7 @@ def parse_machines(decoded: DataFrame, zone: str = "UTC") -> DataFrame:
     ``missing_machine`` and ``bad_date``.
     """
     keep = ["topic", "received_at", "doc", "error"]
-    staged = with_entries(decoded.select(*keep), "doc", "_top", mark_strings=True)
+    staged = with_entries(readable(decoded.select(*keep), "doc"), "doc", "_top", mark_strings=True)
     staged = staged.select(*keep[:2], "error", value_of(F.col("_top"), "entity").alias("_entity"))
     staged = staged.withColumn("_raw_members", raw_entries(F.col("_entity")))
     staged = with_entries(staged, "_entity", "_members", mark_strings=True)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tracegraph.functions.staging import materialize
 from tracegraph.functions.jsonwalk import (
     DESTINATION_KEYS, EDGE_SECTIONS, GENERATED_DESTINATION_KEY, GENERATED_SOURCE_KEY,
-    SOURCE_KEYS, TYPE_KEY, VERTEX_SECTIONS, attribute_map, is_json_string, last_of, unmarked,
+    SOURCE_KEYS, TYPE_KEY, VERTEX_SECTIONS, attribute_map, is_json_string, last_of, readable, unmarked,
     value_of, with_entries)
 
 # Validation failures, in the order they are checked.
@@ -52,7 +52,7 @@ def members(decoded: DataFrame, sections: list[str] = GRAPH_SECTIONS,
     else:
         extra = []
         docs = decoded.filter(F.col("error").isNull() & F.col("doc").isNotNull()).select(*carry, "doc")
-    docs = with_entries(docs, "doc", "_top", mark_strings=True)
+    docs = with_entries(readable(docs, "doc"), "doc", "_top", mark_strings=True)
     picked = F.filter(F.col("_top"), lambda e: e["key"].isin(sections))
     if packet_errors:
         picked = F.when(failed, _placeholder()).otherwise(picked)
