@@ -125,10 +125,11 @@ def _confirmed(candidates: DataFrame, docs: DataFrame, nodes: DataFrame, percent
     wanted = cut(nodes.join(ends, "node").select("node", "set_a", "set_b", F.struct("doc_id").alias("row")))
     rows = wanted.select("row").distinct()
     if wanted.count() <= BROADCAST_ROWS:
-        rows = F.broadcast(rows)
-    sets = cut(docs.withColumn("row", F.struct("doc_id")).join(rows, "row", "left_semi").select("text")
-               .mapInArrow(_set_batches, "set_a bigint, set_b bigint, shingles array<bigint>")
-               .join(wanted, ["set_a", "set_b"]).select("node", "shingles").dropDuplicates(["node"]))
+        rows, wanted = F.broadcast(rows), F.broadcast(wanted)
+    # Both joins below read the one shuffle that drops repeated rows.
+    sets = (docs.withColumn("row", F.struct("doc_id")).join(rows, "row", "left_semi").select("text")
+            .mapInArrow(_set_batches, "set_a bigint, set_b bigint, shingles array<bigint>")
+            .join(wanted, ["set_a", "set_b"]).select("node", "shingles").dropDuplicates(["node"]))
     for end in "ab":
         candidates = candidates.join(sets.select(F.col("node").alias(end), F.col("shingles").alias(f"set_{end}")), end)
     return (candidates.withColumn("shared", F.size(F.array_intersect("set_a", "set_b")))
