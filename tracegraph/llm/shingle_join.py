@@ -136,11 +136,16 @@ def _confirmed(candidates: DataFrame, docs: DataFrame, nodes: DataFrame, percent
             .filter(100 * F.col("shared") >= percent * (F.size("set_a") + F.size("set_b") - F.col("shared"))).select("a", "b"))
 
 
+def _with_component(rows: DataFrame, labels: DataFrame | None) -> DataFrame:
+    """``rows`` with the component of their node; without labels, each node is its own."""
+    if labels is None:
+        return rows.withColumn("component", F.col("node"))
+    return rows.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
+
+
 def _placed(postings: DataFrame, labels: DataFrame | None) -> DataFrame:
     """Postings with the component of their node, without elements whose nodes are all in one component."""
-    if labels is None:
-        return postings.withColumn("component", F.col("node"))
-    placed = postings.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    placed = _with_component(postings, labels)
     open_elements = (placed.groupBy("element").agg(F.min("component").alias("low"), F.max("component").alias("high"))
                      .filter("low < high").select("element"))
     return placed.join(open_elements, "element", "left_semi")
@@ -201,12 +206,14 @@ def similar_texts(docs: DataFrame, percent: int = SIMILARITY_PERCENT) -> DataFra
     stages = [_from_centres, _multi_matches]
     while stages:
         found = cut(_confirmed(stages[0](_placed(postings, labels), percent), docs, nodes, percent))
-        if found.isEmpty() or stages[0] is _multi_matches:
+        news = not found.isEmpty()
+        if not news or stages[0] is _multi_matches:
             stages.pop(0)
-        links = found if links is None else links.unionByName(found)
-        labels = component_labels(links)
+        if news:
+            links = found if links is None else links.unionByName(found)
+            labels = component_labels(links)
 
-    groups = nodes.select("set_a", "set_b", "least_id", "node").join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    groups = _with_component(nodes.select("set_a", "set_b", "least_id", "node"), labels)
     least = groups.groupBy("component").agg(F.min("least_id").alias("component_id"))
     groups = cut(groups.join(least, "component").select("set_a", "set_b", "component_id"))
     return (records.select("doc_id", "n_shingles", "set_a", "set_b").join(groups, ["set_a", "set_b"], "left")
