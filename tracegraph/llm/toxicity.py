@@ -169,22 +169,34 @@ def train(texts: pa.Array | pa.ChunkedArray, toxic: np.ndarray, seed: int = 0) -
     return ToxicityModel((embeddings @ (layer[:, 1] - layer[:, 0])).astype(np.float32), float(bias[1] - bias[0]))
 
 
-def training_rows(docs: DataFrame, labels: DataFrame, rows_per_label: int = TRAINING_ROWS) -> pa.Table:
+def training_rows(docs: DataFrame, labels: DataFrame, rows_per_label: int = TRAINING_ROWS) -> DataFrame:
     """At most ``rows_per_label`` labelled texts of each label, chosen by a hash of their doc_id."""
     known = labels.filter("toxic in (0, 1) and doc_id is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     order = F.xxhash64(F.col("doc_id"))
     chosen = [known.filter(F.col("toxic") == label).orderBy(order, "doc_id").limit(rows_per_label) for label in (0, 1)]
     chosen = F.broadcast(chosen[0].unionByName(chosen[1]))
-    return docs.select("doc_id", "text").join(chosen, "doc_id").select("doc_id", "text", "toxic").toArrow().sort_by("doc_id")
+    return docs.select("doc_id", "text").join(chosen, "doc_id").select("doc_id", "text", "toxic")
+
+
+def _train_batches(batches):
+    batches = list(batches)
+    if batches:
+        rows = pa.Table.from_batches(batches).sort_by("doc_id")
+        toxic = rows["toxic"].to_numpy()
+        if len(np.unique(toxic)) == 2:
+            model = train(rows["text"], toxic)
+            yield pa.RecordBatch.from_arrays([pa.array([model.weights.tobytes()]), pa.array([model.bias])], names=["weights", "bias"])
 
 
 def fit(docs: DataFrame, labels: DataFrame, rows_per_label: int = TRAINING_ROWS) -> ToxicityModel:
-    """Train on the labelled texts among ``docs``. Without examples of both labels every score is 0."""
-    rows = training_rows(docs, labels, rows_per_label)
-    toxic = rows["toxic"].to_numpy()
-    if len(np.unique(toxic)) < 2:
+    """Train on the labelled texts among ``docs``. Without examples of both labels every score is 0.
+
+    One task trains on the bounded sample, so the driver holds the model but no texts.
+    """
+    trained = training_rows(docs, labels, rows_per_label).repartition(1).mapInArrow(_train_batches, "weights binary, bias double").collect()
+    if not trained:
         return ToxicityModel(np.zeros(BUCKETS + 1, np.float32), -30.0)
-    return train(rows["text"], toxic)
+    return ToxicityModel(np.frombuffer(trained[0]["weights"], np.float32), trained[0]["bias"])
 
 
 def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
