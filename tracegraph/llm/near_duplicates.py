@@ -15,6 +15,9 @@ BINS = 512
 ROWS_PER_BAND = 8
 SIMILARITY_PERCENT = 85
 
+# Stars that a bucket proposes in one round.
+CENTRES = 3
+
 
 def _sketch_batches(batches):
     for batch in slices(batches, "text"):
@@ -53,6 +56,34 @@ def _confirmed(candidates: DataFrame, sets: DataFrame, percent: int) -> DataFram
             .filter(100 * shared >= percent * (total - shared)).select("a", "b"))
 
 
+def _stars(placed: DataFrame, turn: int) -> DataFrame:
+    """Candidates (a, b) between the round's centres and the other members of each bucket that holds several components.
+
+    The smallest node is the first round's first centre; all others are drawn.
+    """
+    orders = [F.xxhash64("node", F.lit(turn * CENTRES + i)) if turn + i else F.col("node") for i in range(CENTRES)]
+    centres = (placed.groupBy("bucket")
+               .agg(F.array(*[F.min(F.struct(order.alias("order"), "node", "component")) for order in orders]).alias("centres"),
+                    F.min("component").alias("low"), F.max("component").alias("high"))
+               .filter("low < high").select("bucket", F.explode("centres").alias("centre"))
+               .select("bucket", F.col("centre.node").alias("a"), F.col("centre.component").alias("home")))
+    return (placed.join(centres, "bucket").filter(F.col("component") != F.col("home"))
+            .select(F.least("a", "node").alias("a"), F.greatest("a", "node").alias("b")).distinct())
+
+
+def _extended(labels: DataFrame | None, found: DataFrame) -> DataFrame:
+    """``labels`` (node, component) once the links ``found`` (a, b) have joined components. Only these components are searched."""
+    if labels is None:
+        return component_labels(found)
+    for end in ("a", "b"):
+        found = (found.join(labels.withColumnRenamed("node", end), end, "left")
+                 .withColumn(end, F.coalesce("component", end)).drop("component"))
+    joined = component_labels(found)
+    nodes = labels.unionByName(joined.select("node", F.col("node").alias("component"))).distinct()
+    return cut(nodes.join(joined.select(F.col("node").alias("component"), F.col("component").alias("least")), "component", "left")
+               .select("node", F.coalesce("least", "component").alias("component")))
+
+
 def _open_pairs(placed: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) of nodes that share a bucket of ``placed`` (bucket, node, component) but no component and may be alike.
 
@@ -80,11 +111,10 @@ def near_duplicates(docs: DataFrame, percent: int = SIMILARITY_PERCENT) -> DataF
 
     Documents with the same shingle set become one node. Each node's
     one-permutation sketch is cut into bands, and nodes that agree on a band
-    share a bucket. A bucket proposes a star, one centre linked to each other
-    member, so candidates grow with the members and not with their pairs.
-    Every candidate is confirmed on the full sets. In the first round the
-    smallest doc_id is the centre; further rounds draw other centres in
-    buckets that still hold several components. Once a round finds no link,
+    share a bucket. A bucket proposes ``CENTRES`` stars, each a centre linked to
+    every other member, so candidates grow with the members and not with their
+    pairs. Every candidate is confirmed on the full sets. Further rounds draw
+    other centres in buckets that still hold several components. Once a round finds no link,
     all pairs that still share a bucket but no component are compared, unless
     sizes or parities show that they differ too much. So two nodes of one
     bucket are never left apart unseen.
@@ -108,7 +138,7 @@ def near_duplicates(docs: DataFrame, percent: int = SIMILARITY_PERCENT) -> DataF
     sets = cut(docs.join(wanted, "doc_id", "left_semi").mapInArrow(_set_batches, "node bigint, shingles array<bigint>")
                .dropDuplicates(["node"]))
 
-    links = labels = None
+    labels = None
     turn = 0
     settled = False
     while not settled:
@@ -117,22 +147,13 @@ def near_duplicates(docs: DataFrame, percent: int = SIMILARITY_PERCENT) -> DataF
         else:
             placed = (members.join(labels, "node", "left")
                       .withColumn("component", F.coalesce("component", "node")))
-        order = F.col("node") if turn == 0 else F.xxhash64("node", F.lit(turn))
-        centres = (placed.groupBy("bucket")
-                   .agg(F.min(F.struct(order.alias("order"), "node", "component")).alias("centre"),
-                        F.min("component").alias("low"), F.max("component").alias("high"))
-                   .filter("low < high")
-                   .select("bucket", F.col("centre.node").alias("a"), F.col("centre.component").alias("home")))
-        candidates = (placed.join(centres, "bucket").filter(F.col("component") != F.col("home"))
-                      .select("a", F.col("node").alias("b")).distinct())
-        found = cut(_confirmed(candidates, sets, percent))
+        found = cut(_confirmed(_stars(placed, turn), sets, percent))
         if found.isEmpty():
             settled = True
             found = cut(_confirmed(_open_pairs(placed, nodes, percent), sets, percent))
             if found.isEmpty():
                 break
-        links = found if links is None else links.unionByName(found)
-        labels = component_labels(links)
+        labels = _extended(labels, found)
         turn += 1
 
     groups = nodes.select("set_a", "set_b", "node")
