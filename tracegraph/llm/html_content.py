@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -19,25 +20,49 @@ _TOKEN = re.compile(
     r"|<(/?)([a-z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^>\"'])*)>"
     r"|</?[a-z!?][^>]*(?:>|\Z)", re.S | re.I)
 
-_INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd mark nobr q s samp small "
+_INLINE = frozenset("a abbr acronym b bdi bdo big button cite code data del dfn em font i img input ins kbd label mark nobr q s samp small "
                     "span strike strong sub sup time tt u var wbr".split())
-_VOID = frozenset("area base col embed hr img input link meta param source track".split())
+_VOID = frozenset("area base col embed hr link meta param source track".split())
 _CLOSED_BY_SAME = frozenset("li dt dd tr td th option".split())
 _LIST_SCOPE = frozenset("ul ol dl table select".split())
 
 _BODY_TAGS = frozenset("article main".split())
 _TEXT_TAGS = frozenset("p h1 h2 h3 h4 h5 h6 blockquote pre figcaption".split())
-_FRAME_TAGS = frozenset("nav footer header aside form menu dialog button select label fieldset head".split())
+_LIST_TAGS = frozenset("ul ol li".split())
+_TABLE_TAGS = frozenset("table caption thead tbody tfoot tr td th dl dt dd".split())
+_FRAME_TAGS = frozenset("nav footer header aside form menu dialog select fieldset head".split())
 
-# Parts of class, id and role names that mark what surrounds an article.
-_FRAME_NAME = re.compile(
-    r"(?:^|[^a-z])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|contentinfo|cookies?|consent|disclaimer|"
-    r"disqus|footer|gdpr|header|login|masthead|menu|modal|nav\w*|newsletter|notices?|pagination|popup|promo\w*|recommend\w*|"
-    r"related|repl(?:y|ies)|search|share|sharing|sidebar|signup|social|sponsor\w*|subscribe|tags?|toolbar|widgets?)(?![a-z])")
-_NAMES = re.compile(r"\b(?:class|id|role|aria-label)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
+# Words for what surrounds an article, in class, id and role names.
+_FRAME_WORD = re.compile(
+    r"ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|contentinfo|cookies?|consent|disclaimer|disqus|footer|gdpr|"
+    r"header|login|masthead|menu|modal|nav\w*|newsletter|notices?|pagination|popup|promo\w*|recommend\w*|related|repl(?:y|ies)|"
+    r"search|share|sharing|sidebar|signup|social|sponsor\w*|subscribe|tags?|toolbar|widgets?")
+
+# Words that say how something is laid out, not what it is.
+_LAYOUT_WORDS = frozenset("area articles bar block body bottom box buttons column container content form group icons inner item items "
+                          "left links list main outer panel posts right row section slot stories top unit wrap wrapper".split())
+_NAMES = re.compile(r"(?<![\w-])(class|id|role|aria-label)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
+_LETTERS = re.compile(r"[a-z]+")
+
+
+def is_framed(attributes: str) -> bool:
+    """Whether a name among an element's attributes says that it surrounds the article.
+
+    The last word that isn't about layout decides: ``comment-list`` holds
+    comments, but ``search-and-rescue`` is no search. A label is one name.
+    """
+    for attribute, *values in _NAMES.findall(attributes):
+        value = "".join(values).lower()
+        for name in [value] if attribute.lower() == "aria-label" else value.split():
+            words = _LETTERS.findall(name)
+            while words and words[-1] in _LAYOUT_WORDS:
+                words.pop()
+            if words and _FRAME_WORD.fullmatch(words[-1]):
+                return True
+    return False
 
 # Features of an element: one value of each group.
-GROUPS = {"tag": 5, "name": 2, "length": 5, "links": 3, "stop": 2}
+GROUPS = {"tag": 6, "name": 2, "length": 5, "links": 3, "stop": 2}
 _FIRST = dict(zip(GROUPS, np.cumsum([0, *GROUPS.values()])))
 N_FEATURES = sum(GROUPS.values())
 
@@ -45,11 +70,11 @@ N_FEATURES = sum(GROUPS.values())
 WRAPPER, FRAME, CONTENT = range(3)
 
 # What is assumed before any page is seen, as numbers of elements with each
-# label. Tags: article or main, text, frame, list, other. Names: plain,
+# label. Tags: article or main, text, frame, list, table, other. Names: plain,
 # frame-like. Own length: none, under 10, 100, 1000 characters, more. Share of
 # the text in links: low, middle, high. End of a sentence: no, yes.
 PRIOR_COUNTS = {
-    "tag": [(0.1, 0.1, 10), (1, 20, 40), (0.1, 40, 0.1), (1, 30, 40), (60, 30, 15)],
+    "tag": [(0.1, 0.1, 10), (1, 20, 40), (0.1, 40, 0.1), (1, 30, 40), (5, 5, 40), (60, 30, 15)],
     "name": [(50, 30, 50), (0.1, 30, 0.1)],
     "length": [(40, 10, 30), (2, 10, 5), (2, 10, 10), (1, 5, 10), (1, 2, 10)],
     "links": [(20, 20, 40), (1, 10, 2), (1, 20, 1)],
@@ -84,6 +109,14 @@ def parse(page: str) -> list[Element]:
     elements = [Element(-1, "html", False)]
     stack, links, at, order = [0], 0, 0, 0
     fresh = True
+    # How many elements of each tag are open, so that the stack is only searched for what it holds.
+    opened = Counter()
+
+    def close(depth: int) -> None:
+        nonlocal links
+        opened.subtract(elements[i].tag for i in stack[depth:])
+        del stack[depth:]
+        links = 0
 
     def add(text: str) -> None:
         nonlocal fresh, order
@@ -112,23 +145,21 @@ def parse(page: str) -> list[Element]:
         if tag in _VOID or tag in ("br", "html", "body"):
             continue
         if token[2]:
+            if opened[tag]:
+                close(next(depth for depth in range(len(stack) - 1, 0, -1) if elements[stack[depth]].tag == tag))
+            continue
+        closes = {"p", tag} if tag in _CLOSED_BY_SAME else {"p"}
+        if any(opened[t] for t in closes):
             for depth in range(len(stack) - 1, 0, -1):
-                if elements[stack[depth]].tag == tag:
-                    del stack[depth:]
-                    links = 0
+                open_tag = elements[stack[depth]].tag
+                if open_tag in closes:
+                    close(depth)
                     break
-            continue
-        for depth in range(len(stack) - 1, 0, -1):
-            open_tag = elements[stack[depth]].tag
-            if open_tag == "p" or open_tag == tag and tag in _CLOSED_BY_SAME:
-                del stack[depth:]
-                links = 0
-                break
-            if open_tag in _LIST_SCOPE:
-                break
-        names = " ".join(a or b or c for a, b, c in _NAMES.findall(token[4])).lower() if "=" in token[4] else ""
-        elements.append(Element(stack[-1], tag, bool(names and _FRAME_NAME.search(names))))
+                if open_tag in _LIST_SCOPE:
+                    break
+        elements.append(Element(stack[-1], tag, "=" in token[4] and is_framed(token[4])))
         stack.append(len(elements) - 1)
+        opened[tag] += 1
     add(page[at:])
     return elements
 
@@ -136,7 +167,7 @@ def parse(page: str) -> list[Element]:
 def features(element: Element) -> list[int]:
     """One feature number per group."""
     tag = element.tag
-    kind = 0 if tag in _BODY_TAGS else 1 if tag in _TEXT_TAGS else 2 if tag in _FRAME_TAGS else 3 if tag in ("ul", "ol", "li") else 4
+    kind = 0 if tag in _BODY_TAGS else 1 if tag in _TEXT_TAGS else 2 if tag in _FRAME_TAGS else 3 if tag in _LIST_TAGS else 4 if tag in _TABLE_TAGS else 5
     length = min(4, len(str(element.chars // 10)) if element.chars >= 10 else int(element.chars > 0))
     share = 0 if 3 * element.link_chars < element.chars else 1 if 3 * element.link_chars < 2 * element.chars else 2
     stop = any(text.rstrip()[-1:] in (".", "!", "?", "…", "。") for _, run in element.runs for text in run[-1:])
@@ -241,7 +272,8 @@ def main_texts(pages: list[str], model: TreeModel) -> list[str]:
     content = model.marginals(parents, unary) > 0.5
     out = []
     for tree, start in zip(trees, bounds):
-        runs = sorted((order, parts) for i, e in enumerate(tree) if content[start + i] for order, parts in e.runs)
+        # A page without block elements is one block of text.
+        runs = sorted((order, parts) for i, e in enumerate(tree) if content[start + i] or len(tree) == 1 for order, parts in e.runs)
         blocks = (" ".join(html.unescape("".join(parts)).split()) for _, parts in runs)
         out.append("\n".join(b for b in blocks if b))
     return out
