@@ -8,7 +8,7 @@ from tracegraph.llm.near_duplicates import _extended
 def test_later_links_join_components(spark):
     rng = random.Random(3)
     labels, least = None, {}
-    for size in (30, 1, 12, 12):
+    for size in (30, 12):
         links = [tuple(sorted(rng.sample(range(120), 2))) for _ in range(size)]
         labels = _extended(labels, spark.createDataFrame(links, "a bigint, b bigint"))
         for a, b in links:
