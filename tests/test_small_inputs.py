@@ -2,6 +2,7 @@
 
 import datetime as dt
 import os
+import random
 import shutil
 import time
 
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from conftest import data_dir
 from tracegraph.operators import analytics as A
 from tracegraph.operators import traversal as G
+from tracegraph.operators.components import component_labels
 from tracegraph.plans import queries as Q
 from tracegraph.streaming import jobs as S
 
@@ -133,3 +135,13 @@ def test_tables_follow_added_files(spark, scratch):
     before = Q.fresh_machine_edges(spark, f"{scratch}/data").count()
     shutil.copy(f"{source}/a.parquet", f"{source}/b.parquet")
     assert Q.fresh_machine_edges(spark, f"{scratch}/data").count() == 2 * before > 0
+
+
+def test_estimated_sizes_stay_small_over_many_rounds(spark):
+    """Planning stalls once the estimates of joined rounds multiply."""
+    order = list(range(400))
+    random.Random(3).shuffle(order)
+    links = spark.createDataFrame(list(zip(order, order[1:])), "a bigint, b bigint")
+    labels = component_labels(links)
+    assert {r["component"] for r in labels.collect()} == {0}
+    assert labels._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().bit_length() < 100

@@ -7,18 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tracegraph.operators.components import cut
-
-
-def _cut(df: DataFrame) -> DataFrame:
-    """Checkpoint ``df`` and forget its estimated size.
-
-    A checkpoint keeps the estimate of its plan, and each join multiplies
-    those of its sides: after some dozens of rounds the number has billions
-    of digits and planning stalls.
-    """
-    spark, done = df.sparkSession, cut(df)
-    return DataFrame(spark._jsparkSession.createDataFrame(done._jdf.toJavaRDD(), done._jdf.schema()), spark)
+from tracegraph.operators.components import cut_round
 
 
 def _least_ancestors(links: DataFrame) -> DataFrame:
@@ -30,13 +19,13 @@ def _least_ancestors(links: DataFrame) -> DataFrame:
     Both sides of each join are checkpoints, which lets adaptive execution
     split a node with very many links or a label that many nodes share.
     """
-    labels = _cut(links.select(F.explode(F.array("a", "b")).alias("node")).distinct().select("node", F.col("node").alias("least")))
+    labels = cut_round(links.select(F.explode(F.array("a", "b")).alias("node")).distinct().select("node", F.col("node").alias("least")))
     while True:
         passed = links.join(labels.withColumnRenamed("node", "a"), "a").select(F.col("b").alias("node"), "least", F.lit(None).alias("before"))
-        pulled = _cut(labels.select("node", "least", F.col("least").alias("before")).unionByName(passed)
-                     .groupBy("node").agg(F.min("least").alias("least"), F.max("before").alias("before")))
+        pulled = cut_round(labels.select("node", "least", F.col("least").alias("before")).unionByName(passed)
+                           .groupBy("node").agg(F.min("least").alias("least"), F.max("before").alias("before")))
         above = pulled.select(F.col("node").alias("least"), F.col("least").alias("further"))
-        labels = _cut(pulled.join(above, "least").select("node", F.col("further").alias("least"), (F.col("further") != F.col("before")).alias("moved")))
+        labels = cut_round(pulled.join(above, "least").select("node", F.col("further").alias("least"), (F.col("further") != F.col("before")).alias("moved")))
         moved = labels.agg(F.max("moved")).first()[0]
         labels = labels.drop("moved")
         if not moved:
@@ -62,15 +51,15 @@ def strong_components(links: DataFrame) -> DataFrame:
     label is that node's component; the rest is split further by its smallest
     descendant and taken up again, until no link is left.
     """
-    links = _cut(links.filter("a != b").select("a", "b").distinct())
+    links = cut_round(links.filter("a != b").select("a", "b").distinct())
     found = [links.select(F.col("a").alias("node"), F.col("a").alias("component")).limit(0)]
     while not links.isEmpty():
         ancestors = _least_ancestors(links)
-        links = _cut(_within(links, ancestors))
+        links = cut_round(_within(links, ancestors))
         descendants = _least_ancestors(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
         # Within one label every node is reached from its smallest one; the nodes that reach it too are its component.
-        labels = _cut(descendants.withColumnRenamed("least", "component").join(ancestors, "node")
-                     .select("node", "component", (F.col("component") == F.col("least")).alias("settled")))
+        labels = cut_round(descendants.withColumnRenamed("least", "component").join(ancestors, "node")
+                           .select("node", "component", (F.col("component") == F.col("least")).alias("settled")))
         found.append(labels.filter("settled").select("node", "component"))
-        links = _cut(_within(links, labels.filter("not settled").select("node", F.col("component").alias("least"))))
+        links = cut_round(_within(links, labels.filter("not settled").select("node", F.col("component").alias("least"))))
     return reduce(DataFrame.unionByName, found)
