@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tracegraph.llm.sketches import PARITY_WORDS, band_keys, may_reach, one_permutation_sketches, parities, set_sums, shingle_sets
 from tracegraph.llm.words import slices
-from tracegraph.operators.components import component_labels, cut
+from tracegraph.operators.components import component_labels, cut, cut_round
 
 BINS = 512
 ROWS_PER_BAND = 8
@@ -80,8 +80,8 @@ def _extended(labels: DataFrame | None, found: DataFrame) -> DataFrame:
                  .withColumn(end, F.coalesce("component", end)).drop("component"))
     joined = component_labels(found)
     nodes = labels.unionByName(joined.select("node", F.col("node").alias("component"))).distinct()
-    return cut(nodes.join(joined.select(F.col("node").alias("component"), F.col("component").alias("least")), "component", "left")
-               .select("node", F.coalesce("least", "component").alias("component")))
+    return cut_round(nodes.join(joined.select(F.col("node").alias("component"), F.col("component").alias("least")), "component", "left")
+                     .select("node", F.coalesce("least", "component").alias("component")))
 
 
 def _open_pairs(placed: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
@@ -147,10 +147,10 @@ def near_duplicates(docs: DataFrame, percent: int = SIMILARITY_PERCENT) -> DataF
         else:
             placed = (members.join(labels, "node", "left")
                       .withColumn("component", F.coalesce("component", "node")))
-        found = cut(_confirmed(_stars(placed, turn), sets, percent))
+        found = cut_round(_confirmed(_stars(placed, turn), sets, percent))
         if found.isEmpty():
             settled = True
-            found = cut(_confirmed(_open_pairs(placed, nodes, percent), sets, percent))
+            found = cut_round(_confirmed(_open_pairs(placed, nodes, percent), sets, percent))
             if found.isEmpty():
                 break
         labels = _extended(labels, found)
