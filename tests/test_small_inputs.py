@@ -145,3 +145,13 @@ def test_estimated_sizes_stay_small_over_many_rounds(spark):
     labels = component_labels(links)
     assert {r["component"] for r in labels.collect()} == {0}
     assert labels._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().bit_length() < 100
+
+
+def test_many_sources_are_searched_in_one_row(spark):
+    """All sources lead into one short chain, at different places."""
+    n = 2 * G.SOURCES_PER_ROW + 1
+    links = [(i, i + 1) for i in range(3)] + [(1000 + i, i % 4) for i in range(n)]
+    sources = spark.createDataFrame([(1000 + i,) for i in range(n)], "source_vid bigint").coalesce(1)
+    found = sorted(tuple(r) for r in G.reachable_pairs(sources, spark.createDataFrame(links, "src_vid bigint, dst_vid bigint"))
+                   .select("source_vid", "vid", "hops").collect())
+    assert found == [(1000 + i, vid, vid - i % 4 + 1) for i in range(n) for vid in range(i % 4, 4)]
