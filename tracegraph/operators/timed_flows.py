@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tracegraph.operators.components import cut
+from tracegraph.operators.components import cut, cut_round
 
 
 def first_exits(steps: DataFrame, exits: DataFrame) -> DataFrame:
@@ -41,9 +41,9 @@ def first_exits(steps: DataFrame, exits: DataFrame) -> DataFrame:
                  .withColumn("best", F.min("best").over(later)).filter("arrival")
                  .select(F.col("vid").alias("dst_vid"), "at", "best"))
         reached = steps.join(ahead, ["dst_vid", "at"]).groupBy(F.col("src_vid").alias("vid"), "at").agg(F.min("best").alias("found"))
-        merged = cut(departures.join(reached, ["vid", "at"], "full")
-                     .select("vid", "at", F.least("best", "found").alias("best"),
-                             (F.col("found").isNotNull() & (F.col("best").isNull() | (F.col("found") < F.col("best")))).alias("improved")))
+        merged = cut_round(departures.join(reached, ["vid", "at"], "full")
+                           .select("vid", "at", F.least("best", "found").alias("best"),
+                                   (F.col("found").isNotNull() & (F.col("best").isNull() | (F.col("found") < F.col("best")))).alias("improved")))
         changed = merged.filter("improved")
         departures = merged.drop("improved")
     return departures.groupBy("vid").agg(F.min("best").alias("best")).select("vid", "best.*")
@@ -66,9 +66,9 @@ def spread(starts: DataFrame, links: DataFrame) -> DataFrame:
                      .select("search", "link", "dst_vid", "at"))
         found.append(passed.select("search", "link"))
         reached = passed.groupBy("search", F.col("dst_vid").alias("vid")).agg(F.min("at").alias("at"))
-        merged = cut(known.join(reached, ["search", "vid"], "full")
-                     .select("search", "vid", F.least("since", "at").alias("since"), F.col("since").alias("until"),
-                             (F.col("at").isNotNull() & (F.col("since").isNull() | (F.col("at") < F.col("since")))).alias("earlier")))
+        merged = cut_round(known.join(reached, ["search", "vid"], "full")
+                           .select("search", "vid", F.least("since", "at").alias("since"), F.col("since").alias("until"),
+                                   (F.col("at").isNotNull() & (F.col("since").isNull() | (F.col("at") < F.col("since")))).alias("earlier")))
         frontier = merged.filter("earlier").drop("earlier")
         known = merged.select("search", "vid", "since")
     result = starts.select("search", F.lit(None).cast("bigint").alias("link")).limit(0)
