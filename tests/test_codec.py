@@ -8,7 +8,7 @@ import zlib
 import pytest
 from pyspark.sql import functions as F
 
-from tracegraph.functions.codec import MAX_INFLATED_BYTES, inflate_document
+from tracegraph.functions.codec import MAX_INFLATED_BYTES, PART_CHARACTERS, in_parts, inflate_document
 from tracegraph.functions.identifiers import NETWORK_PACKET_TAG
 from tracegraph.functions.timeparse import parse_announcement_date
 from tracegraph.operators.identities import (
@@ -120,3 +120,12 @@ def test_type_tag_near_network_is_ordinary(spark):
     df = spark.createDataFrame([(key,)], "id string")
     rows = object_identities(df).collect()
     assert len(rows) == 1 and rows[0]["type"] == "2000000000100001"
+
+
+def test_inflated_packets_leave_in_parts(spark):
+    packets = [pack({"n": i, "text": "x" * (PART_CHARACTERS // 3)}) for i in range(10)] + ["?"]
+    parts = list(in_parts([[base64.b64decode(p) for p in packets[:10]]], inflate_document))
+    assert [len(part) for part in parts] == [3, 3, 3, 1]
+    df = spark.createDataFrame(list(enumerate(packets)), "n int, value string").coalesce(1)
+    found = {r["n"]: (r["error"], r["doc"] and json.loads(r["doc"])["n"]) for r in decode_packets(df).collect()}
+    assert found == {i: (None, i) for i in range(10)} | {10: ("bad_base64", None)}
