@@ -27,6 +27,9 @@ COMPARISON_COST = 20
 # Rows of texts to read that are sent to every task; more are joined by a shuffle.
 BROADCAST_ROWS = 1_000_000
 
+# Texts hashed at once. Hashing takes some 60 times their size, and a worker keeps the memory that it once took.
+SLICE_BYTES = 1 << 19
+
 # Frequencies are counted per cell of a hash of the shingle, in so many blocks of so many cells.
 BLOCKS, BLOCK_CELLS = 64, 1 << 14
 _CELL_BITS = (BLOCKS * BLOCK_CELLS).bit_length() - 1
@@ -39,7 +42,7 @@ def _cells(hashes: np.ndarray) -> np.ndarray:
 def _count_batches(batches):
     counts = np.zeros(BLOCKS * BLOCK_CELLS, np.int64)
     for batch in batches:
-        for part in slices([batch], "text"):
+        for part in slices([batch], "text", SLICE_BYTES):
             counts += np.bincount(_cells(shingle_sets(part.column("text"), SHINGLE_WORDS)[0]), minlength=len(counts))
     if counts.any():
         yield pa.RecordBatch.from_arrays([pa.array(range(BLOCKS), pa.int32()), pa.array([b.tobytes() for b in counts.reshape(BLOCKS, -1)])],
@@ -97,7 +100,7 @@ def prefixes(hashes: np.ndarray, offsets: np.ndarray, frequencies: np.ndarray, p
 def _record_batches(frequencies, percent: int):
     def run(batches):
         for batch in batches:
-            for part in slices([batch], "text"):
+            for part in slices([batch], "text", SLICE_BYTES):
                 hashes, offsets = shingle_sets(part.column("text"), SHINGLE_WORDS)
                 elements, ends, base, matches = prefixes(hashes, offsets, frequencies.value, percent)
                 words = parities(hashes, offsets)
@@ -111,7 +114,7 @@ def _record_batches(frequencies, percent: int):
 
 def _set_batches(batches):
     for batch in batches:
-        for part in slices([batch], "text"):
+        for part in slices([batch], "text", SLICE_BYTES):
             hashes, offsets = shingle_sets(part.column("text"), SHINGLE_WORDS)
             yield pa.RecordBatch.from_arrays(
                 [*map(pa.array, set_sums(hashes, offsets)), pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(hashes.view(np.int64)))],
