@@ -95,6 +95,11 @@ def test_anomaly_and_clusters(spark, case):
     assert len({(r["machine_id"], r["task"]) for r in clusters}) == len(clusters)
 
 
+def test_clusters_are_assigned_without_joining_edges_again(spark, case):
+    folder, _, _ = case
+    assert "Join" not in M.task_behaviour_clusters(spark, folder)._jdf.queryExecution().toString()
+
+
 def test_machine_baseline_drift(spark, case):
     folder, o, _ = case
     per = defaultdict(Counter)

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tracegraph.functions.staging import attach_scalars
 from tracegraph.operators.analytics import incident_hours
+from tracegraph.operators.components import cut
 from tracegraph.functions.timeparse import utc_hour
 from tracegraph.plans.jobs import DEFAULT_SINCE
 from tracegraph.plans.queries import (
@@ -140,23 +141,24 @@ def task_behaviour_clusters(spark, data_dir, since=DEFAULT_SINCE, k: int = 8, se
     """K-means clusters of tasks by the relation types and endpoint types they touch."""
     edges = fresh_machine_edges(spark, data_dir, since)
     dim = current_vertices(spark, data_dir, since).select("machine_id", "id", "w3c_type")
-    tasks = dim.filter(F.col("w3c_type") == "task").select("machine_id", "id")
-    other = dim.select("machine_id", F.col("id").alias("other"), F.col("w3c_type").alias("other_type"))
-    touches = (edges.select("machine_id", F.col("src").alias("id"), F.col("dst").alias("other"),
-                            F.concat(F.lit("out:"), "w3c_type").alias("rel"))
-               .unionByName(edges.select("machine_id", F.col("dst").alias("id"),
-                                         F.col("src").alias("other"),
-                                         F.concat(F.lit("in:"), "w3c_type").alias("rel"))))
-    touches = touches.join(tasks, ["machine_id", "id"], "left_semi").join(
-        other, ["machine_id", "other"], "left")
-    tokens = touches.select("machine_id", "id", F.explode(F.array(
-        "rel", F.concat(F.lit("peer:"), F.coalesce("other_type", F.lit("?"))))).alias("key"))
+    for end in ("src", "dst"):
+        types = dim.select("machine_id", F.col("id").alias(end), F.col("w3c_type").alias(f"{end}_type"))
+        edges = edges.join(types, ["machine_id", end], "left")
+
+    def touched(end: str, other: str, direction: str):
+        keys = F.array(F.concat(F.lit(f"{direction}:"), "w3c_type"), F.concat(F.lit("peer:"), F.coalesce(f"{other}_type", F.lit("?"))))
+        return F.when(F.col(f"{end}_type") == "task", F.transform(keys, lambda key: F.struct(F.col(end).alias("id"), key.alias("key"))))
+
+    none = F.array().cast("array<struct<id:string,key:string>>")
+    tokens = edges.select("machine_id", F.explode(F.concat(
+        F.coalesce(touched("src", "dst", "out"), none), F.coalesce(touched("dst", "src", "in"), none))).alias("touch")).select("machine_id", "touch.*")
     counts = tokens.groupBy("machine_id", "id", "key").agg(F.count(F.lit(1)).alias("value"))
     per_task = counts.groupBy("machine_id", "id").agg(
         F.sum("value").alias("n_edges"),
         F.collect_list(F.struct("key", "value")).alias("_e"))
     vec = F.transform(hashed_counts(F.col("_e")), lambda x: x / F.col("n_edges"))
-    data = per_task.select("machine_id", "id", "n_edges", array_to_vector(vec).alias("features"))
+    # Both the training and the assignment read the features.
+    data = cut(per_task.select("machine_id", "id", "n_edges", array_to_vector(vec).alias("features")))
     model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster").fit(data)
     return model.transform(data).select("machine_id", F.col("id").alias("task"),
                                         F.col("cluster").cast("int"), "n_edges")
