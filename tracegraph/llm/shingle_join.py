@@ -154,11 +154,11 @@ def _placed(postings: DataFrame, labels: DataFrame | None) -> DataFrame:
     return placed.join(open_elements, "element", "left_semi")
 
 
-def _from_centres(placed: DataFrame, percent: int) -> DataFrame:
+def _from_centres(postings: DataFrame, percent: int) -> DataFrame:
     """Candidates between one node of each element and all others. The centre is the node with the fewest elements of its own."""
-    centres = placed.groupBy("element").agg(F.min(F.struct("own", "node", "component", "n_shingles", "parity")).alias("centre"))
-    return (placed.alias("b").join(centres, "element")
-            .filter((F.col("b.component") != F.col("centre.component")) & may_reach(percent, "centre", "b"))
+    centres = postings.groupBy("element").agg(F.min(F.struct("own", "node", "n_shingles", "parity")).alias("centre"))
+    others = F.struct("b.own", "b.node") > F.struct("centre.own", "centre.node")
+    return (postings.alias("b").join(centres, "element").filter(others & may_reach(percent, "centre", "b"))
             .select(F.col("centre.node").alias("a"), F.col("b.node").alias("b")).distinct())
 
 
@@ -178,10 +178,10 @@ def similar_texts(docs: DataFrame, percent: int = SIMILARITY_PERCENT) -> DataFra
     over links), one row per input row. No link is missed.
 
     Texts with the same set are one node. First, one node of each shared
-    prefix element is compared with all others, round after round, which
-    gathers groups of copies without pairing them. Then the nodes that are
-    still apart are joined by their multi-match prefixes; a pair is dropped
-    within the join if sizes or parities show that it is too different.
+    prefix element is compared with all others, which gathers groups of copies
+    without pairing them. Then the nodes that are still apart are joined by
+    their multi-match prefixes; a pair is dropped within the join if sizes or
+    parities show that it is too different.
 
     A null or empty text, or one of white space only, has no shingles and is
     linked with nothing. Rows are told apart by their text, so rows may repeat
@@ -199,22 +199,20 @@ def similar_texts(docs: DataFrame, percent: int = SIMILARITY_PERCENT) -> DataFra
                 .select("set_a", "set_b", "one.*", "least_id").withColumn("node", F.monotonically_increasing_id()))
 
     spread = nodes.select("node", "base", F.posexplode("prefix").alias("at", "element"))
-    shared = spread.groupBy("element").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("element")
-    met = cut(spread.join(shared, "element").select("element", "node", F.greatest(F.lit(1), F.col("at") - F.col("base") + 2).alias("level")))
+    shared = spread.groupBy("element").agg(F.count(F.lit(1)).alias("sharers")).filter("sharers > 1")
+    met = cut(spread.join(shared, "element")
+              .select("element", "node", "sharers", F.greatest(F.lit(1), F.col("at") - F.col("base") + 2).alias("level")))
     own = met.groupBy("node").agg(F.count(F.lit(1)).alias("met"))
     traits = nodes.join(own, "node").select("node", "n_shingles", "matches", "parity", (F.size("prefix") - F.col("met")).alias("own"))
     postings = cut(met.join(traits, "node"))
 
-    links = labels = None
-    stages = [_from_centres, _multi_matches]
-    while stages:
-        found = cut(_confirmed(stages[0](_placed(postings, labels), percent), docs, nodes, percent))
-        news = not found.isEmpty()
-        if not news or stages[0] is _multi_matches:
-            stages.pop(0)
-        if news:
-            links = found if links is None else links.unionByName(found)
-            labels = component_labels(links)
+    links = cut(_confirmed(_from_centres(postings, percent), docs, nodes, percent))
+    labels = None if links.isEmpty() else component_labels(links)
+    # The centre of an element has met all its nodes, so one that only two share has nothing left to compare.
+    apart = _placed(postings.filter("sharers > 2"), labels)
+    found = cut(_confirmed(_multi_matches(apart, percent), docs, nodes, percent))
+    if not found.isEmpty():
+        labels = component_labels(links.unionByName(found))
 
     groups = _with_component(nodes.select("set_a", "set_b", "least_id", "node"), labels)
     least = groups.groupBy("component").agg(F.min("least_id").alias("component_id"))
