@@ -275,7 +275,8 @@ def test_quality_separates_noise(spark):
     frame = spark.createDataFrame(good + bad + odd, "doc_id bigint, text string, lang string")
     kept = {r.doc_id: r.kept for r in quality.rate_quality(frame, frame.filter("doc_id < 100")).collect()}
     assert sum(kept[i] for i in range(120)) >= 112 and not any(kept[i] for i in range(120, 142))
-    surprises = quality.surprise_table(quality.language_model(frame.filter("doc_id < 100")))
+    words, pairs, unseen = (part.collect() if i < 2 else part for i, part in enumerate(quality.language_model(frame.filter("doc_id < 100"))))
     # What may follow one context has probabilities that add up to 1.
-    context = 0
-    assert (2.0 ** -surprises[context << 6:(context + 1) << 6].astype(float)).sum() == pytest.approx(1, abs=0.02)
+    context = max(words, key=lambda r: r.n)
+    after = {r.word: r.probability for r in pairs if r.context == context.word}
+    assert sum(after.get(r.word, context.backoff * r.probability) for r in words) + context.backoff * unseen == pytest.approx(1, abs=1e-9)
